@@ -47,9 +47,9 @@ def parse_statement_date(c: Column | str) -> Column:
     for guard, pattern in STATEMENT_DATE_LAYOUTS:
         if pattern is None:
             # Date and time: the time has been checked by the guard and is dropped.
-            value = F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+            value = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
         else:
-            value = F.try_to_date(text, F.lit(pattern))
+            value = F.try_to_date(text, pattern)
         parsed.append(F.when(text.rlike(guard), value))
     return F.coalesce(*parsed)
 
@@ -58,7 +58,7 @@ def parse_ledger_date(c: Column | str) -> Column:
     """Stored ledger date text 'd-M-yy' to a date; years 69-99 are 19xx, 00-68 are 20xx."""
     text = _col(c)
     raw = F.when(
-        text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$"), F.try_to_date(text, F.lit("d-M-yy"))
+        text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$"), F.try_to_date(text, "d-M-yy")
     )
     # Spark reads 'yy' into 2000-2099; move the pivot years back a century.
     return F.when(F.year(raw) >= 2000 + CENTURY_PIVOT, F.add_months(raw, -1200)).otherwise(raw)
@@ -73,7 +73,7 @@ def parse_period_key(c: Column | str) -> Column:
     """Budget key '2024_March' to the first day of that month; anything else is null."""
     text = _col(c)
     return F.when(
-        text.rlike(rf"^[0-9]{{4}}_({MONTH_NAMES})$"), F.try_to_date(text, F.lit("yyyy_MMMM"))
+        text.rlike(rf"^[0-9]{{4}}_({MONTH_NAMES})$"), F.try_to_date(text, "yyyy_MMMM")
     )
 
 
