@@ -281,7 +281,7 @@ def resolve_rename_chains(ledger: DataFrame, renames: DataFrame, max_rounds: int
     # Pointer doubling over the rename links.
     for _ in range(max_rounds):
         target = links.select(
-            "username",
+            F.col("username").alias("__t_user"),
             F.col("node").alias("__t_node"),
             F.col("next").alias("__t_next"),
             F.col("steps").alias("__t_steps"),
@@ -290,11 +290,11 @@ def resolve_rename_chains(ledger: DataFrame, renames: DataFrame, max_rounds: int
         links = (
             links.join(
                 target,
-                (links["username"] == target["username"]) & (links["next"] == target["__t_node"]),
+                (F.col("username") == F.col("__t_user")) & (F.col("next") == F.col("__t_node")),
                 "left",
             )
             .select(
-                links["username"],
+                "username",
                 "node",
                 F.when(F.col("__t_node").isNotNull(), F.col("__t_next")).otherwise(F.col("next")).alias("next"),
                 (F.col("steps") + F.coalesce(F.col("__t_steps"), F.lit(0))).alias("steps"),

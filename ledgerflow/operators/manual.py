@@ -76,6 +76,8 @@ def build_manual_transactions(entries: DataFrame, batch_id: int) -> DataFrame:
 def ingest_manual_entries(entries: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
     """The built rows whose id the user's ledger does not have yet."""
     known = ledger.select("username", "txn_id").distinct()
-    return build_manual_transactions(entries, batch_id).join(
-        known, ["username", "txn_id"], "left_anti"
+    return (
+        build_manual_transactions(entries, batch_id)
+        .join(known, ["username", "txn_id"], "left_anti")
+        .select(*LEDGER_COLUMNS)
     )
