@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import glob
+import io
 import math
 import os
 import tempfile
@@ -86,3 +88,11 @@ def normalize_rows(rows) -> list[tuple]:
 
 def collect(df) -> list[tuple]:
     return normalize_rows(tuple(r) for r in df.collect())
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as printed by explain()."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()
