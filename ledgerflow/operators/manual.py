@@ -25,8 +25,12 @@ ENTRY_KEY = ["username", "row_no"]
 
 
 def check_manual_entries(entries: DataFrame) -> DataFrame:
-    """Entries (once per user and entry number) with category_eff, amount and reject_reason."""
-    rows = entries.dropDuplicates(ENTRY_KEY)
+    """Entries (once per user and entry number) with category_eff, amount and reject_reason.
+
+    Entries sharing a user and entry number are whole copies (a resubmitted
+    form), so the distinct rows are one per entry.
+    """
+    rows = entries.distinct()
     rows = rows.withColumn(
         "category_eff",
         F.when(F.col("category") == OTHER, F.col("custom_category")).otherwise(F.col("category")),

@@ -98,12 +98,21 @@ def assign_surrogate_ids(complete: DataFrame) -> DataFrame:
 
 
 def with_txn_ids(complete: DataFrame) -> DataFrame:
-    """Complete rows with their id: the extracted one, else a surrogate."""
-    extracted = complete.where(F.col("extracted_id").isNotNull()).withColumn(
-        "txn_id", F.col("extracted_id")
+    """Complete rows with their id: the extracted one, else a surrogate.
+
+    All complete rows are numbered in one pass, with "has an extracted id"
+    as part of the group, so occurrences count only rows without an id. The
+    numbering checkpoints its rows, so the parsing above it runs once however
+    many branches read the result.
+    """
+    flagged = complete.withColumn("__has_id", F.col("extracted_id").isNotNull())
+    numbered = number_rows(
+        flagged, ["username", "source_file", "__has_id", *CONTENT_KEY[1:]], ["row_no"], name="occurrence"
+    )
+    surrogate = surrogate_txn_id("username", "txn_date", "description", "debit", "credit", "occurrence")
+    return numbered.withColumn("txn_id", F.coalesce(F.col("extracted_id"), surrogate)).drop(
+        "__has_id", "occurrence"
     )
-    generated = assign_surrogate_ids(complete).drop("occurrence")
-    return extracted.unionByName(generated)
 
 
 def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -116,25 +125,25 @@ def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
     ).drop("__rule_category")
 
 
-def _ledger_ids(ledger: DataFrame) -> DataFrame:
-    # Distinct first: repeated ids collapse map-side before the join's shuffle.
-    return ledger.select("username", "txn_id").distinct().withColumn("__in_ledger", F.lit(True))
-
-
 def classify_new_ids(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Mark rows with ids as added or known.
 
     Known: the user's ledger has the id, or another file first by name
-    owns it. The owner is a grouped minimum joined back, so a very common
-    id is reduced map-side and its join partition can be split.
+    owns it. One aggregation over the new rows' ids and the ledger's ids
+    gives, per (user, id), whether the ledger has it and the first file by
+    name, so the ledger is scanned once; the aggregation reduces a very
+    common id map-side, and the join back can split its partition.
     """
-    flagged = rows.join(_ledger_ids(ledger), ["username", "txn_id"], "left")
-    owners = (
-        flagged.where(F.col("__in_ledger").isNull())
+    new_ids = rows.select("username", "txn_id", "source_file", F.lit(False).alias("__in_ledger"))
+    old_ids = ledger.select(
+        "username", "txn_id", F.lit(None).cast("string").alias("source_file"), F.lit(True).alias("__in_ledger")
+    )
+    per_id = (
+        new_ids.unionByName(old_ids)
         .groupBy("username", "txn_id")
-        .agg(F.min("source_file").alias("__owner"))
+        .agg(F.max("__in_ledger").alias("__in_ledger"), F.min("source_file").alias("__owner"))
     )
-    marked = flagged.join(owners, ["username", "txn_id"], "left")
+    marked = rows.join(per_id, ["username", "txn_id"], "left")
     status = (
         F.when(F.col("__in_ledger"), F.lit(KNOWN))
         .when(F.col("source_file") == F.col("__owner"), F.lit(ADDED))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import categories as ops
 from ledgerflow.plans.common import SQL_DEDUP_LEDGER
 from ledgerflow.sources import sinks
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import distinct_arrivals, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,8 +86,7 @@ def write_category_edits(
         new_ledger = ops.categorize_accounts(ledger, edits)
     changed_users = (
         new_ledger.select("username", "batch_id", "source_file", "row_no", "category")
-        .exceptAll(ledger.dropDuplicates(["username", "batch_id", "source_file", "row_no"])
-                   .select("username", "batch_id", "source_file", "row_no", "category"))
+        .exceptAll(distinct_arrivals(ledger.select("username", "batch_id", "source_file", "row_no", "category")))
         .select("username")
         .distinct()
     )
@@ -97,7 +96,7 @@ def write_category_edits(
         "refused": f"{out_dir}/refused_edits",
     }
     sinks.replace_user_ledgers(
-        ledger.dropDuplicates(["username", "batch_id", "source_file", "row_no"]),
+        distinct_arrivals(ledger),
         new_ledger.join(changed_users, "username", "left_semi"),
         paths["ledger"],
     )

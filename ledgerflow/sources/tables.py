@@ -36,14 +36,22 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 def distinct_arrivals(ledger: DataFrame) -> DataFrame:
     """One row per arrival key: a retried write repeats a row whole, so keep one copy.
 
-    Apply row filters before this call (copies are identical, so filtering
-    first gives the same rows) so that they reach the Parquet scan. The
+    Rows that share an arrival key are whole copies, so the distinct rows of
+    any projection that keeps the key are exactly one row per key. Select
+    the needed columns and apply row filters before this call (filtering
+    copies gives the same rows) so that both reach the Parquet scan. The
     deduplication is a hash aggregate with a map-side partial step, so a key
     repeated many times collapses before the shuffle.
     """
-    return ledger.dropDuplicates(ARRIVAL_KEY)
+    missing = [c for c in ARRIVAL_KEY if c not in ledger.columns]
+    if missing:
+        raise ValueError(f"deduplication needs the arrival key; missing {missing}")
+    return ledger.distinct()
 
 
 def distinct_statement_rows(lines: DataFrame) -> DataFrame:
     """One row per statement row: a re-sent sheet repeats rows whole."""
-    return lines.dropDuplicates(STATEMENT_KEY)
+    missing = [c for c in STATEMENT_KEY if c not in lines.columns]
+    if missing:
+        raise ValueError(f"deduplication needs the statement key; missing {missing}")
+    return lines.distinct()
