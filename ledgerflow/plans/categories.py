@@ -218,3 +218,10 @@ SELECT t.account_name, t.top_category, t.top_rows, u.users, r.category AS rule_c
 FROM t JOIN u ON u.account_name = t.account_name
 LEFT JOIN {_RULES} r ON r.account_name = t.account_name
 """
+
+
+def predict_uncategorized_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested category, and the evidence behind it, for each Uncategorized ledger row."""
+    from ledgerflow.operators.prediction import predict_categories
+
+    return predict_categories(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "payee_rules"))
