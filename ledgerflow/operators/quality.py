@@ -43,9 +43,20 @@ def cash_flow_by_month(ledger: DataFrame) -> DataFrame:
 
 
 def duplicate_txn_ids(ledger: DataFrame) -> DataFrame:
-    """Ids held by two or more arrival keys of a user, with their spread and agreement."""
+    """Ids held by two or more arrival keys of a user, with their spread and agreement.
+
+    Repeated ids are found from the narrow key columns first; only their
+    rows carry the wide content columns into the second aggregation.
+    """
+    keys = distinct_arrivals(ledger.select(*ARRIVAL_KEY, "txn_id"))
+    repeated = (
+        keys.groupBy("username", "txn_id")
+        .agg(F.count(F.lit(1)).alias("__entries"))
+        .where(F.col("__entries") >= 2)
+        .select("username", "txn_id")
+    )
     rows = distinct_arrivals(
-        ledger.select(
+        ledger.join(repeated, ["username", "txn_id"], "left_semi").select(
             *ARRIVAL_KEY, "txn_id", "txn_date", "account_name", "description", "debit", "credit"
         )
     )
