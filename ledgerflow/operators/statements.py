@@ -100,19 +100,23 @@ def assign_surrogate_ids(complete: DataFrame) -> DataFrame:
 def with_txn_ids(complete: DataFrame) -> DataFrame:
     """Complete rows with their id: the extracted one, else a surrogate.
 
-    All complete rows are numbered in one pass, with "has an extracted id"
-    as part of the group, so occurrences count only rows without an id. The
-    numbering checkpoints its rows, so the parsing above it runs once however
-    many branches read the result.
+    Only rows without an extracted id are numbered; the two kinds of row are
+    unioned back. Callers pass ``complete`` checkpointed (see
+    :func:`complete_rows`) so that parsing runs once for both branches.
     """
-    flagged = complete.withColumn("__has_id", F.col("extracted_id").isNotNull())
-    numbered = number_rows(
-        flagged, ["username", "source_file", "__has_id", *CONTENT_KEY[1:]], ["row_no"], name="occurrence"
-    )
-    surrogate = surrogate_txn_id("username", "txn_date", "description", "debit", "credit", "occurrence")
-    return numbered.withColumn("txn_id", F.coalesce(F.col("extracted_id"), surrogate)).drop(
-        "__has_id", "occurrence"
-    )
+    extracted = complete.where(F.col("extracted_id").isNotNull()).withColumn("txn_id", F.col("extracted_id"))
+    generated = assign_surrogate_ids(complete).drop("occurrence")
+    return extracted.unionByName(generated.select(*extracted.columns))
+
+
+def complete_rows(lines: DataFrame) -> DataFrame:
+    """Parsed statement rows that pass drop_incomplete_rows, checkpointed.
+
+    Several branches of the import read these rows; the checkpoint (lazy,
+    to the shared checkpoint folder) makes the parsing run once and gives a
+    lost executor a place to recover from.
+    """
+    return drop_incomplete_rows(parse_statement_rows(lines)).checkpoint(eager=False)
 
 
 def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -165,8 +169,7 @@ def new_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def classified_statement_rows(lines: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every complete statement row, enriched, categorised and marked added or known."""
-    complete = drop_incomplete_rows(parse_statement_rows(lines))
-    categorised = assign_category(with_txn_ids(complete), rules)
+    categorised = assign_category(with_txn_ids(complete_rows(lines)), rules)
     return classify_new_ids(categorised, ledger)
 
 
@@ -198,7 +201,7 @@ def statement_import_summary(lines: DataFrame, rules: DataFrame, ledger: DataFra
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(~is_complete(), 1)).alias("rows_incomplete"),
     )
-    classified = classify_new_ids(with_txn_ids(drop_incomplete_rows(parsed)), ledger)
+    classified = classify_new_ids(with_txn_ids(complete_rows(lines)), ledger)
     outcome = classified.groupBy("username", "source_file").agg(
         F.count(F.when(F.col("status") == KNOWN, 1)).alias("rows_known"),
         F.count(F.when(F.col("status") == ADDED, 1)).alias("rows_added"),
