@@ -123,9 +123,11 @@ def recategorize_accounts(ledger: DataFrame, edits: DataFrame) -> DataFrame:
 def rule_writing_edits(ledger: DataFrame, edits: DataFrame, force: bool) -> DataFrame:
     """The valid edits that write a rule: at their turn they change (or, forced, match) a row.
 
-    Without force an edit writes when the account still has Uncategorized
-    rows at its turn: every edit up to and including the first that sets a
-    real category, provided the account had such rows to begin with.
+    Forced, every edit on an account the user has writes. Without force only
+    the edit that turns the account's Uncategorized rows into a real
+    category changes anything: the first such edit, when the account has
+    Uncategorized rows at all. Edits setting Uncategorized itself change
+    nothing, and later edits find no Uncategorized rows left.
     """
     valid = _valid_edits(edits)
     if force:
@@ -137,13 +139,10 @@ def rule_writing_edits(ledger: DataFrame, edits: DataFrame, force: bool) -> Data
     first_real = (
         valid.where(F.col("new_category") != F.lit(UNCATEGORIZED))
         .groupBy(*ACCOUNT_KEY)
-        .agg(F.min("edit_seq").alias("__first_real"))
+        .agg(F.min("edit_seq").alias("edit_seq"))
     )
-    return (
-        valid.join(pending, ACCOUNT_KEY, "left_semi")
-        .join(first_real, ACCOUNT_KEY, "left")
-        .where(F.col("__first_real").isNull() | (F.col("edit_seq") <= F.col("__first_real")))
-        .drop("__first_real")
+    return valid.join(first_real, [*ACCOUNT_KEY, "edit_seq"], "left_semi").join(
+        pending, ACCOUNT_KEY, "left_semi"
     )
 
 

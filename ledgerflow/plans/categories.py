@@ -172,8 +172,8 @@ first_real AS (SELECT username, account_name, min(edit_seq) AS s FROM v
                WHERE new_category <> 'Uncategorized' GROUP BY 1, 2),
 w AS (SELECT v.* FROM v
       JOIN pending p ON p.username = v.username AND p.account_name = v.account_name
-      LEFT JOIN first_real f ON f.username = v.username AND f.account_name = v.account_name
-      WHERE f.s IS NULL OR v.edit_seq <= f.s),
+      JOIN first_real f ON f.username = v.username AND f.account_name = v.account_name
+      WHERE v.edit_seq = f.s),
 written AS (SELECT account_name, arg_max(new_category, edit_seq) AS category FROM w GROUP BY 1)
 SELECT COALESCE(r.account_name, w.account_name) AS account_name,
        COALESCE(w.category, r.category) AS category
@@ -225,3 +225,21 @@ def predict_uncategorized_categories(spark: SparkSession, data_dir: str) -> Data
     from ledgerflow.operators.prediction import predict_categories
 
     return predict_categories(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "payee_rules"))
+
+RESOLVE_RENAME_CHAINS_SQL = f"""
+WITH RECURSIVE v AS {_VALID_RENAMES},
+accounts AS (SELECT DISTINCT username, account_name FROM ledger WHERE account_name IS NOT NULL),
+walk AS (
+  SELECT username, account_name, account_name AS current_name, CAST(-1 AS BIGINT) AS seq, 0 AS steps
+  FROM accounts
+  UNION ALL
+  SELECT w.username, w.account_name, n.new_name, n.edit_seq, w.steps + 1
+  FROM walk w
+  JOIN v n ON n.username = w.username AND n.old_name = w.current_name AND n.edit_seq > w.seq
+  WHERE n.edit_seq = (SELECT min(x.edit_seq) FROM v x
+                      WHERE x.username = w.username AND x.old_name = w.current_name AND x.edit_seq > w.seq)
+)
+SELECT username, account_name, arg_max(current_name, steps) AS final_name,
+       CAST(max(steps) AS INTEGER) AS steps
+FROM walk GROUP BY 1, 2
+"""

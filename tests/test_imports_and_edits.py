@@ -154,6 +154,10 @@ def test_categorize_in_edit_order(spark):
     assert collect(c.upsert_category_rules(rules(spark, []), led, edits)) == [("X", "Bills")]
     refused = {r.edit_seq: r.reject_reason for r in c.refused_category_edits(edits).collect()}
     assert refused == {8: "missing_category", 9: "missing_account"}
+    # Setting Uncategorized on Uncategorized rows changes nothing, so it writes no rule.
+    only_same = category_edits(spark, [("u1", 5, "X", "Other", "Uncategorized")])
+    assert collect(c.upsert_category_rules(rules(spark, []), led, only_same)) == []
+    assert collect(c.upsert_category_rules(rules(spark, []), led, only_same, force=True)) == [("X", "Uncategorized")]
 
 
 def test_rename_scenario(spark):
