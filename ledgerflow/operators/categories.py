@@ -329,10 +329,17 @@ def payee_category_consensus(ledger: DataFrame, rules: DataFrame) -> DataFrame:
             & (F.col("category") != F.lit(UNCATEGORIZED))
         ).select("username", "batch_id", "source_file", "row_no", "account_name", "category")
     )
-    counts = rows.groupBy("account_name", "category").agg(F.count(F.lit(1)).alias("n"))
+    # Rows per payee, category and user, shared by the two aggregations below
+    # through a lazy checkpoint, so the ledger is scanned and shuffled once.
+    per_user = (
+        rows.groupBy("account_name", "category", "username")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=False)
+    )
+    counts = per_user.groupBy("account_name", "category").agg(F.sum("n").alias("n"))
     # Most rows first, then the smallest category: the minimum of (-rows, category).
     top = counts.groupBy("account_name").agg(F.min(F.struct((-F.col("n")).alias("neg"), "category")).alias("t"))
-    users = rows.groupBy("account_name").agg(F.countDistinct("username").alias("users"))
+    users = per_user.groupBy("account_name").agg(F.countDistinct("username").alias("users"))
     lookup = current_rules(rules).select("account_name", F.col("category").alias("rule_category"))
     joined = top.join(users, "account_name").join(lookup, "account_name", "left")
     top_category = F.col("t.category")

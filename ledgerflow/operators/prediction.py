@@ -82,7 +82,9 @@ def word_model(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def predict_categories(ledger: DataFrame, rules: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """A suggested category and the evidence used, for each Uncategorized row (or each ``targets`` row)."""
-    labelled = _labelled(ledger)
+    # Categorised rows feed every kind of evidence; a lazy checkpoint makes the
+    # ledger scan and deduplication run once for all of them.
+    labelled = _labelled(ledger).checkpoint(eager=False)
     if targets is None:
         targets = distinct_arrivals(
             ledger.where(F.col("category") == UNCATEGORIZED).select(*ARRIVAL_KEY, "account_name", "description")
