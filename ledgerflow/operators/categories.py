@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import is_blank_or_null
 from ledgerflow.schemas import LEDGER_COLUMNS
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import distinct_arrivals
 
 UNCATEGORIZED = "Uncategorized"
@@ -286,7 +287,7 @@ def resolve_rename_chains(ledger: DataFrame, renames: DataFrame, max_rounds: int
             F.col("steps").alias("__t_steps"),
             F.col("last").alias("__t_last"),
         )
-        links = (
+        links = checkpointed(
             links.join(
                 target,
                 (F.col("username") == F.col("__t_user")) & (F.col("next") == F.col("__t_node")),
@@ -298,8 +299,8 @@ def resolve_rename_chains(ledger: DataFrame, renames: DataFrame, max_rounds: int
                 F.when(F.col("__t_node").isNotNull(), F.col("__t_next")).otherwise(F.col("next")).alias("next"),
                 (F.col("steps") + F.coalesce(F.col("__t_steps"), F.lit(0))).alias("steps"),
                 F.coalesce(F.col("__t_last"), F.col("last")).alias("last"),
-            )
-            .checkpoint()
+            ),
+            eager=True,
         )
         if links.where(F.col("next").isNotNull()).isEmpty():
             break
@@ -331,10 +332,8 @@ def payee_category_consensus(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     )
     # Rows per payee, category and user, shared by the two aggregations below
     # through a lazy checkpoint, so the ledger is scanned and shuffled once.
-    per_user = (
-        rows.groupBy("account_name", "category", "username")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=False)
+    per_user = checkpointed(
+        rows.groupBy("account_name", "category", "username").agg(F.count(F.lit(1)).alias("n"))
     )
     counts = per_user.groupBy("account_name", "category").agg(F.sum("n").alias("n"))
     # Most rows first, then the smallest category: the minimum of (-rows, category).

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.categories import current_rules
 from ledgerflow.schemas import ARRIVAL_KEY
 from ledgerflow.sources.tables import distinct_arrivals
+from ledgerflow.session import checkpointed
 
 UNCATEGORIZED = "Uncategorized"
 PLACEHOLDER_ACCOUNTS = ("", "Unknown", "Debit Card", "Credit Card")
@@ -84,7 +85,7 @@ def predict_categories(ledger: DataFrame, rules: DataFrame, targets: DataFrame |
     """A suggested category and the evidence used, for each Uncategorized row (or each ``targets`` row)."""
     # Categorised rows feed every kind of evidence; a lazy checkpoint makes the
     # ledger scan and deduplication run once for all of them.
-    labelled = _labelled(ledger).checkpoint(eager=False)
+    labelled = checkpointed(_labelled(ledger))
     if targets is None:
         targets = distinct_arrivals(
             ledger.where(F.col("category") == UNCATEGORIZED).select(*ARRIVAL_KEY, "account_name", "description")

@@ -30,6 +30,7 @@ from ledgerflow.operators.categories import current_rules
 from ledgerflow.operators.ranking import number_rows
 from ledgerflow.schemas import LEDGER_COLUMNS, STATEMENT_KEY
 from ledgerflow.sources.tables import distinct_statement_rows
+from ledgerflow.session import checkpointed
 
 UNCATEGORIZED = "Uncategorized"
 # Counterparty names that stand for no payee at all.
@@ -116,7 +117,7 @@ def complete_rows(lines: DataFrame) -> DataFrame:
     to the shared checkpoint folder) makes the parsing run once and gives a
     lost executor a place to recover from.
     """
-    return drop_incomplete_rows(parse_statement_rows(lines)).checkpoint(eager=False)
+    return checkpointed(drop_incomplete_rows(parse_statement_rows(lines)))
 
 
 def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from ledgerflow.operators import manual as ops
 from ledgerflow.plans.common import sql_parse_amount
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import read_path, read_table
+from ledgerflow.session import checkpointed
 
 DEFAULT_MANUAL_BATCH = 2
 
@@ -46,7 +47,7 @@ def run_manual_ingest(
     ids depend only on the user and entry number.
     """
     ledger = read_path(spark, ledger_path, "ledger")
-    added = ops.ingest_manual_entries(entries, ledger, batch_id).checkpoint()
+    added = checkpointed(ops.ingest_manual_entries(entries, ledger, batch_id), eager=True)
     ops.rejected_entries(entries).write.mode("overwrite").parquet(quarantine_path)
     count = added.count()
     if count:

@@ -27,6 +27,7 @@ from ledgerflow.plans.common import SQL_STRIP, sql_parse_amount
 from ledgerflow.schemas import LEDGER, STATEMENT_KEY
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import distinct_statement_rows, read_path, read_table
+from ledgerflow.session import checkpointed
 
 DEFAULT_IMPORT_BATCH = 1
 
@@ -146,7 +147,7 @@ def run_statement_import(
         ledger.limit(1).collect()
     except AnalysisException:
         ledger = spark.createDataFrame([], LEDGER)
-    added = ops.import_statements(lines, rules, ledger, batch_id).checkpoint()
+    added = checkpointed(ops.import_statements(lines, rules, ledger, batch_id), eager=True)
     count = added.count()
     if count:
         sinks.append_ledger(added, ledger_path)

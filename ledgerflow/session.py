@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +23,8 @@ SCALE_SETTINGS = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpoint files once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -69,6 +71,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def use_shared_checkpoints(spark: SparkSession) -> str:
+    """Point the context's checkpoints at ``spark.checkpoint.dir`` when they have no folder yet.
+
+    ``DataFrame.checkpoint`` writes to the context's folder, which Spark
+    fills from ``spark.checkpoint.dir`` only at start-up; a session that set
+    the option later still checkpoints to the folder it names.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame, eager: bool = False) -> DataFrame:
+    """``df.checkpoint(eager)`` into the shared checkpoint folder.
+
+    A lazy checkpoint is written by the first job that computes ``df``;
+    every branch of that job reads the same evaluation, and later jobs and
+    recovery after a lost executor read the written files.
+    """
+    use_shared_checkpoints(df.sparkSession)
+    return df.checkpoint(eager=eager)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "ledgerflow", f"{purpose}-{uuid.uuid4().hex}")
