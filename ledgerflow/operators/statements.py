@@ -110,14 +110,20 @@ def with_txn_ids(complete: DataFrame) -> DataFrame:
     return extracted.unionByName(generated.select(*extracted.columns))
 
 
-def complete_rows(lines: DataFrame) -> DataFrame:
-    """Parsed statement rows that pass drop_incomplete_rows, checkpointed.
+def parsed_rows(lines: DataFrame) -> DataFrame:
+    """Parsed statement rows, checkpointed.
 
-    Several branches of the import read these rows; the checkpoint (lazy,
-    to the shared checkpoint folder) makes the parsing run once and gives a
-    lost executor a place to recover from.
+    Several branches of the import and its summary read these rows; the
+    checkpoint (lazy, to the shared checkpoint folder) makes the scan,
+    deduplication and parsing run once and gives a lost executor a place to
+    recover from.
     """
-    return checkpointed(drop_incomplete_rows(parse_statement_rows(lines)))
+    return checkpointed(parse_statement_rows(lines))
+
+
+def complete_rows(lines: DataFrame) -> DataFrame:
+    """Parsed statement rows that pass drop_incomplete_rows."""
+    return drop_incomplete_rows(parsed_rows(lines))
 
 
 def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -197,12 +203,12 @@ def import_statements(
 
 def statement_import_summary(lines: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per file: rows read, incomplete rows dropped, rows already known and rows added."""
-    parsed = parse_statement_rows(lines)
+    parsed = parsed_rows(lines)
     read = parsed.groupBy("username", "source_file").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(~is_complete(), 1)).alias("rows_incomplete"),
     )
-    classified = classify_new_ids(with_txn_ids(complete_rows(lines)), ledger)
+    classified = classify_new_ids(with_txn_ids(drop_incomplete_rows(parsed)), ledger)
     outcome = classified.groupBy("username", "source_file").agg(
         F.count(F.when(F.col("status") == KNOWN, 1)).alias("rows_known"),
         F.count(F.when(F.col("status") == ADDED, 1)).alias("rows_added"),
