@@ -38,7 +38,7 @@ PLACEHOLDER_ACCOUNTS = ("Unknown", "Debit Card", "Credit Card", "")
 # The values that identify a statement row's content for surrogate ids.
 CONTENT_KEY = ["username", "txn_date", "description", "debit", "credit"]
 
-ADDED, KNOWN, INCOMPLETE = "added", "known", "incomplete"
+ADDED, KNOWN = "added", "known"
 
 
 def project_statement_columns(lines: DataFrame) -> DataFrame:
