@@ -71,3 +71,13 @@ def test_four_overview_rows_per_user(spark, odd_dir):
     users = ledger.select("username").distinct().count()
     assert overview.count() == 4 * users
     assert overview.groupBy("username").agg(F.countDistinct("position").alias("n")).where("n <> 4").count() == 0
+
+
+def test_numbering_partitions_option(spark, odd_dir):
+    ledger = read_table(spark, odd_dir, "ledger")
+    expected = collect(search.sort_chronological(ledger))
+    spark.conf.set("ledgerflow.numbering.partitions", "5")
+    try:
+        assert collect(search.sort_chronological(ledger)) == expected
+    finally:
+        spark.conf.unset("ledgerflow.numbering.partitions")
