@@ -27,6 +27,7 @@ from ledgerflow.plans.common import SQL_STRIP, sql_parse_amount
 from ledgerflow.schemas import LEDGER, STATEMENT_KEY
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import distinct_statement_rows, read_path, read_table
+from ledgerflow.sources.workbooks import scan_statement_workbooks, statement_lines_from_cells
 from ledgerflow.session import checkpointed
 
 DEFAULT_IMPORT_BATCH = 1
@@ -154,6 +155,27 @@ def run_statement_import(
     return count
 
 
+def run_workbook_import(
+    spark: SparkSession,
+    workbook_folder: str,
+    rules: DataFrame,
+    ledger_path: str,
+    batch_id: int,
+    errors_path: str | None = None,
+) -> int:
+    """Import every readable ``.xlsx`` statement under ``workbook_folder`` into the ledger.
+
+    Unreadable workbooks are written to ``errors_path`` (when given) with
+    their reason and import nothing. Returns the number of rows added.
+    """
+    cells = checkpointed(scan_statement_workbooks(spark, workbook_folder))
+    if errors_path:
+        cells.where(F.col("error").isNotNull()).select("username", "source_file", "error").write.mode(
+            "errorifexists"
+        ).parquet(errors_path)
+    return run_statement_import(spark, statement_lines_from_cells(cells), rules, ledger_path, batch_id)
+
+
 # --- SQL statements of the same results, over the tables as views ---------
 
 _T1 = SQL_STRIP.format(c="c1")

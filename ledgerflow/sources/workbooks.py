@@ -27,6 +27,7 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIRST_DATA_ROW = 21
@@ -41,6 +42,16 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
+# The fixed schema of Spark's binary file source (streams must declare it).
+BINARY_FILES = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 CELL_ROWS = T.StructType(
     [
         T.StructField("username", T.StringType(), True),
@@ -168,6 +179,20 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=CELL_ROWS.fieldNames())
 
 
+def decode_workbook_files(files: DataFrame) -> DataFrame:
+    """Decode ``path, content`` rows (binary file source, batch or stream) into cell rows."""
+    # Ship the decoder by value, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return files.select("path", "content").mapInPandas(_decode, schema=CELL_ROWS)
+
+
+def statement_lines_from_cells(cells: DataFrame) -> DataFrame:
+    """Readable workbook rows in the statement_lines layout (error rows left out)."""
+    return cells.where(F.col("error").isNull()).select(
+        "username", "source_file", "row_no", *[f"c{i}" for i in range(1, CELL_COLUMNS + 1)]
+    )
+
+
 def scan_statement_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Raw cell rows of every ``.xlsx`` file under ``folder``, plus one error row per unreadable file.
 
@@ -179,8 +204,5 @@ def scan_statement_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "content")
     )
-    # Ship the decoder by value, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.mapInPandas(_decode, schema=CELL_ROWS)
+    return decode_workbook_files(files)

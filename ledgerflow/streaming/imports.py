@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators import manual as manual_ops
 from ledgerflow.operators import statements as statement_ops
 from ledgerflow.schemas import LEDGER, LEDGER_COLUMNS, MANUAL_ENTRIES, STATEMENT_LINES
+from ledgerflow.sources.workbooks import BINARY_FILES, decode_workbook_files, statement_lines_from_cells
 from ledgerflow.streaming import changelog
 
 QUARANTINE_COLUMNS = ["username", "row_no", "reject_reason"]
@@ -39,6 +40,23 @@ def read_file_stream(
     return reader.parquet(folder)
 
 
+def read_workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``.xlsx`` statements arriving under ``folder`` (in ``username=<user>/`` folders), as statement rows.
+
+    Unreadable workbooks are dropped here; scan them with
+    :func:`ledgerflow.sources.workbooks.scan_statement_workbooks` to see why.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILES)
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return statement_lines_from_cells(decode_workbook_files(reader.load(folder)))
+
+
 def ledger_so_far(spark: SparkSession, base_ledger: DataFrame, added_path: str, epoch_id: int) -> DataFrame:
     """The ledger before the stream plus the rows added by micro-batches before ``epoch_id``."""
     added = changelog.read_epochs(spark, added_path, LEDGER, before=epoch_id).select(*LEDGER_COLUMNS)

@@ -6,6 +6,7 @@ import io
 import os
 import zipfile
 
+from ledgerflow.sources.tables import read_path
 from ledgerflow.sources.workbooks import read_workbook_rows, scan_statement_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -73,3 +74,71 @@ def test_folder_scan_with_bad_files(spark, scratch):
     assert by_file[("u1", "Statement_2.xlsx")].row_no is None
     assert "unreadable" in by_file[("u1", "Statement_2.xlsx")].error
     assert "fewer than 6" in by_file[("u 2", "Statement 3.xlsx")].error
+
+
+def _statement_workbook(rows: list[tuple[int, list[str | None]]]) -> bytes:
+    """A statement workbook with inline-string cells; the rows are made up for the test."""
+    body = HEADER
+    for row_no, cells in rows:
+        body += f'<row r="{row_no}">' + "".join(
+            f'<c r="{chr(65 + i)}{row_no}" t="inlineStr"><is><t>{v}</t></is></c>'
+            for i, v in enumerate(cells)
+            if v is not None
+        ) + "</row>"
+    return _workbook(body, [])
+
+
+def _upload(folder: str, user: str, name: str, data: bytes) -> None:
+    target = os.path.join(folder, "username=" + user)
+    os.makedirs(target, exist_ok=True)
+    with open(os.path.join(target, name), "wb") as handle:
+        handle.write(data)
+
+
+FIRST = [
+    (21, ["2024-03-05", None, "UPI/DR/11/SHOP/x", None, "120.50", None]),
+    (22, ["2024-03-06", None, "cash deposit", None, None, "900"]),
+    (23, ["Closing balance", None, None, None, None, None]),
+]
+SECOND = [(21, ["2024-04-01", None, "UPI/DR/11/SHOP/x", None, "120.50", None]), (22, ["2024-04-02", None, "UPI/DR/12/CAFE/x", None, "80", None])]
+
+
+def test_workbook_import_into_the_ledger(spark, scratch):
+    from builders import rules
+    from ledgerflow.plans.statements import run_workbook_import
+
+    inbox = f"{scratch}/inbox"
+    _upload(inbox, "u1", "Statement_1_202403.xlsx", _statement_workbook(FIRST))
+    _upload(inbox, "u1", "Statement_1_202404.xlsx", _statement_workbook(SECOND))
+    _upload(inbox, "u1", "broken.xlsx", b"PK not really")
+    ledger, errors = f"{scratch}/ledger", f"{scratch}/errors"
+    added = run_workbook_import(spark, inbox, rules(spark, [("SHOP", "Groceries")]), ledger, 7, errors)
+    assert added == 3
+    rows = {(r.source_file, r.row_no): (r.txn_id, r.category, r.debit, r.credit) for r in read_path(spark, ledger, "ledger").collect()}
+    assert rows[("Statement_1_202403.xlsx", 21)] == ("11", "Groceries", 120, None)
+    assert rows[("Statement_1_202404.xlsx", 22)][0:2] == ("12", "Uncategorized")
+    assert rows[("Statement_1_202403.xlsx", 22)][0].startswith("gen:")
+    assert [r.source_file for r in spark.read.parquet(errors).collect()] == ["broken.xlsx"]
+    assert run_workbook_import(spark, inbox, rules(spark, []), ledger, 8) == 0
+
+
+def test_workbook_stream_matches_batch_import(spark, scratch):
+    from builders import ledger_rows, rules
+    from ledgerflow.operators.statements import import_statements
+    from ledgerflow.sources.workbooks import statement_lines_from_cells
+    from ledgerflow.streaming import imports
+
+    inbox = f"{scratch}/inbox"
+    _upload(inbox, "u1", "Statement_1_202403.xlsx", _statement_workbook(FIRST))
+    base = ledger_rows(spark, [{"txn_id": "12"}])
+    stream = imports.read_workbook_stream(spark, inbox, max_files_per_trigger=1)
+    query = imports.start_statement_import(stream, rules(spark, []), base, f"{scratch}/added", f"{scratch}/ck")
+    query.awaitTermination()
+    _upload(inbox, "u1", "Statement_1_202404.xlsx", _statement_workbook(SECOND))
+    imports.start_statement_import(
+        imports.read_workbook_stream(spark, inbox), rules(spark, []), base, f"{scratch}/added", f"{scratch}/ck"
+    ).awaitTermination()
+    got = sorted((r.source_file, r.row_no, r.txn_id) for r in imports.added_rows(spark, f"{scratch}/added").collect())
+    lines = statement_lines_from_cells(scan_statement_workbooks(spark, inbox))
+    expected = sorted((r.source_file, r.row_no, r.txn_id) for r in import_statements(lines, rules(spark, []), base, 1).collect())
+    assert got == expected and len(got) == 2
