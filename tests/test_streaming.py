@@ -115,3 +115,19 @@ def test_manual_stream_adds_each_entry_once(spark, sf0001, scratch):
     assert got == collect(m.ingest_manual_entries(entries, ledger, 2).drop("batch_id"))
     rejected = collect(imports.quarantined(spark, quarantine))
     assert rejected == collect(m.rejected_entries(entries))
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    from pyspark.sql import types as T
+
+    from ledgerflow.streaming import changelog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = f"{scratch}/log"
+    changelog.write_epoch(spark.createDataFrame([("a", 1), ("b", 2)], schema), path, 0)
+    changelog.write_epoch(spark.createDataFrame([("a", 5)], schema), path, 1)
+    assert changelog.compact(spark, path, schema, ["k"], f"{scratch}/snap") == 1
+    changelog.write_epoch(spark.createDataFrame([("b", 7), ("c", 3)], schema), path, 2)
+    with_snapshot = changelog.latest_rows(spark, path, schema, ["k"], f"{scratch}/snap")
+    assert collect(with_snapshot) == collect(changelog.latest_rows(spark, path, schema, ["k"]))
+    assert collect(with_snapshot) == [("a", 5), ("b", 7), ("c", 3)]
