@@ -1,4 +1,4 @@
-"""The amount and statement-date parsers agree with plain-Python readings of their grammars.
+"""Amount, statement-date and description rules agree with plain-Python readings of them.
 
 Random text is drawn from the characters the grammars care about, so most
 samples are near misses: stray signs, doubled dots, exponents, blanks,
@@ -14,7 +14,14 @@ from decimal import Decimal, InvalidOperation
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ledgerflow.functions import is_budget_amount_text, parse_amount, parse_statement_date
+from ledgerflow.functions import (
+    classify_payment_method,
+    extract_account_name,
+    extract_txn_id,
+    is_budget_amount_text,
+    parse_amount,
+    parse_statement_date,
+)
 
 SPACES = " \t "
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -103,3 +110,40 @@ def test_statement_date_grammar(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[1] for r in df.select("i", parse_statement_date("t")).orderBy("i").collect()]
     assert got == [python_statement_date(t) for t in texts]
+
+
+def python_description(text: str | None) -> tuple:
+    """(id, counterparty, payment method) of a bank description, read with plain Python."""
+    if text is None:
+        return None, "Unknown", "Unknown"
+    parts = text.split("/")
+    txn_id = parts[2].strip() if len(parts) > 2 else None
+    upper = text.upper()
+    if "DEBIT CARD" in upper:
+        account = "Debit Card"
+    elif "CREDIT CARD" in upper:
+        account = "Credit Card"
+    else:
+        account = parts[3].strip() if len(parts) > 3 else "Unknown"
+    methods = [("UPI", "UPI"), ("CDM SERVICE CHARGES", "Service Charges"), ("CDM", "Money Transfer"),
+               ("CHEQUE", "Cheque"), ("ATM", "ATM"), ("NEFT", "NEFT"), ("IMPS", "IMPS")]
+    method = next((label for needle, label in methods if needle in upper), "Unknown")
+    return txn_id, account, method
+
+
+description_text = st.one_of(
+    st.none(),
+    st.lists(
+        st.sampled_from(["UPI", "upi", "DR", " 42 ", "", "debit card", "CREDIT CARD", "cdm", "CDM SERVICE CHARGES",
+                         "neft", "imps", "cheque", "atm", "Café\tRoad", " ", "JUPITER"]),
+        min_size=0, max_size=6,
+    ).map("/".join),
+)
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(description_text, min_size=1, max_size=40))
+def test_description_rules(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", extract_txn_id("t"), extract_account_name("t"), classify_payment_method("t")).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in rows] == [python_description(t) for t in texts]
