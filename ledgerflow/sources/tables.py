@@ -8,9 +8,11 @@ select only the columns they need.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.schemas import ARRIVAL_KEY, STATEMENT_KEY, TABLES
 
@@ -33,6 +35,24 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+# Derived partition column of stored ledgers: the transaction's year.
+YEAR_PARTITION = "txn_year"
+
+
+def dated_between(ledger: DataFrame, start, end_exclusive) -> DataFrame:
+    """Rows with start <= txn_date < end_exclusive.
+
+    When the ledger is stored partitioned by ``txn_year`` (see
+    :func:`ledgerflow.sources.sinks.write_ledger`), the year range is added
+    as well, so only the folders of those years are read.
+    """
+    rows = ledger.where((F.col("txn_date") >= F.lit(start)) & (F.col("txn_date") < F.lit(end_exclusive)))
+    if YEAR_PARTITION in ledger.columns:
+        last_day = end_exclusive - dt.timedelta(days=1)
+        rows = rows.where(F.col(YEAR_PARTITION).between(start.year, last_day.year))
+    return rows
+
+
 def distinct_arrivals(ledger: DataFrame) -> DataFrame:
     """One row per arrival key: a retried write repeats a row whole, so keep one copy.
 

@@ -12,6 +12,7 @@ from ledgerflow.functions import normalize_category
 from ledgerflow.operators import quality
 from ledgerflow.plans import budgets, categories, exports, manual, reports, search
 from ledgerflow.plans.manual import run_manual_ingest
+from ledgerflow.sources.sinks import write_ledger
 from ledgerflow.sources.tables import distinct_arrivals, read_path, read_table
 
 
@@ -100,7 +101,7 @@ def test_saved_budgets_and_export_tables(spark, sf0001, scratch):
 
 def test_manual_ingest_appends_once(spark, sf0001, scratch):
     ledger_path = f"{scratch}/ledger"
-    read_table(spark, sf0001, "ledger").write.parquet(ledger_path)
+    write_ledger(read_table(spark, sf0001, "ledger"), ledger_path)
     entries = read_table(spark, sf0001, "manual_entries")
     first = run_manual_ingest(spark, entries, ledger_path, f"{scratch}/quarantine")
     assert first == manual.ingest_manual_entries(spark, sf0001).count()
