@@ -108,3 +108,14 @@ def test_manual_ingest_appends_once(spark, sf0001, scratch):
     assert run_manual_ingest(spark, entries, ledger_path, f"{scratch}/quarantine") == 0
     quarantined = spark.read.parquet(f"{scratch}/quarantine")
     assert quarantined.count() == manual.validate_manual_entries(spark, sf0001).where("reject_reason IS NOT NULL").count()
+
+
+def test_account_listing_export(spark, sf0001, scratch):
+    search.write_transactions_by_account(spark, sf0001, f"{scratch}/account")
+    listing = search.transactions_by_account(spark, sf0001)
+    files = glob.glob(f"{scratch}/account/username=*/file=Debit Card_transaction/*.csv")
+    assert len(files) == listing.select("username").distinct().count()
+    back = spark.read.option("header", "true").csv(f"{scratch}/account")
+    assert back.count() == listing.count()
+    ids = {r.Id for r in back.collect()}
+    assert ids == {r.txn_id for r in listing.collect()}
