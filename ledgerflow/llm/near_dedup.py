@@ -155,7 +155,7 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_groups(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
+def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Components of documents whose shingle sets overlap by at least ``percent`` of their union.
 
     One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
@@ -207,5 +207,5 @@ def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder with its group of near copies."""
-    return near_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Every document of a folder with its group of near copies, which share 85 % of their shingles."""
+    return near_groups(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)
