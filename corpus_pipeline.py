@@ -1,3 +1,52 @@
 """From raw documents to training sequences, each stage on all that the one before kept."""
 
-STAGES = []
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerflow.llm import exact_dedup, language, mixing, near_dedup, packing
+from ledgerflow.llm.text import stored
+
+
+def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in one of the languages that the table names; others and letterless ones go."""
+    return language.keep_identified(docs)
+
+
+def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of equal texts."""
+    return exact_dedup.drop_exact_copies(docs)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group with at least 80 % of their five-word shingles in common."""
+    return near_dedup.drop_near_copies(docs)
+
+
+def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    return mixing.mixed_documents(docs)
+
+
+def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pieces of the documents in sequences of 4096 tokens."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+
+
+STAGES = [
+    ("language", known_languages),
+    ("exact copies", without_copies),
+    ("near copies", without_near_copies),
+    ("mixing", mixed),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to a folder's ``documents``; each stage's result is written and read again."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    return docs
