@@ -71,7 +71,8 @@ class Sequences:
         return chosen
 
     def tokens_left(self) -> int:
-        return int(self.needs[:, 0].sum())
+        """Tokens of all examples in the pool."""
+        return int(self.needs[:, 0].sum()) + sum(needs[0] for needs, _ in self.held[len(self.needs) :])
 
 
 def first_sequence_id() -> int:
