@@ -24,8 +24,8 @@ from ledgerflow.llm.text import mix, stored, text_bytes, text_slices
 GRAM_SHARE = 6
 #: Text that a task sorts at once.
 BLOCK_BYTES = 1 << 20
-#: Different surroundings of one gram above which its windows are counted by digest instead.
-CROWD = 2000
+#: Different surroundings of one gram that a task sorts, about 300 MB with its arrays; of more, windows are counted by digest.
+CROWD = 10_000
 
 STRETCHES = "gram long, context long, doc_id long, start long, windows long, lead long"
 
