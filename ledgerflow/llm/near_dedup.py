@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import shingle_sets, stored, text_slices
 
 #: Hashes that a sketch keeps.
-SKETCH = 48
+SKETCH = 128
 #: Chance that sketches hide a pair that is just similar enough.
 MISS = 1e-6
 #: Documents compared with one copy of a much-copied document's text.
@@ -63,15 +63,16 @@ def inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
     is among them; passages that many documents quote so stay out of the lists.
     ``hub`` is the list's document whose values are commonest.
     """
-    values = sets.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
+    values = sets.select("doc_id", F.explode("sketch").alias("value"))
     spread = values.groupBy("value").agg(F.count("*").alias("spread"))
     least = F.when(
         F.col("n_shingles") <= SKETCH * percent // 100, F.ceil(F.col("n_shingles") * percent / 100)
     ).otherwise(surely_shared(SKETCH, percent))
     ranked = (
         values.join(spread.where("spread > 1"), "value", "left")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("spread", F.lit(1)).alias("spread"), "value"))).alias("all"))
+        .join(sets.select("doc_id", "n_shingles"), "doc_id")
     )
     rarest = F.slice("all", F.lit(1), (F.size("all") - least + 1).cast("int"))
     common = F.aggregate("all", F.lit(0).cast("long"), lambda total, x: total + x["spread"])
@@ -91,7 +92,7 @@ def similar_sizes(a, b, percent: int):
 
 
 def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose union's sketch does not rule them out."""
+    """Pairs (a, b) whose union's sketch does not rule them out, with their similarity there (``near``)."""
     sketch = sets.select("doc_id", "sketch")
     both = (
         pairs.join(sketch.toDF("a", "sketch_a"), "a")
@@ -100,7 +101,7 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("shared", F.size(F.array_intersect("union", F.array_intersect("sketch_a", "sketch_b"))))
     )
     least = F.when(F.size("union") < SKETCH, F.size("union") * percent / 100).otherwise(surely_shared(SKETCH, percent))
-    return both.where(F.col("shared") >= least).select("a", "b")
+    return both.where(F.col("shared") >= least).select("a", "b", (F.col("shared") / F.size("union")).alias("near"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -155,6 +156,14 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def between_components(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose documents are not in one component yet."""
+    for side in "ab":
+        own = found.toDF(side, f"component_{side}")
+        pairs = pairs.join(own, side, "left").withColumn(f"component_{side}", F.coalesce(f"component_{side}", side))
+    return pairs.where("component_a != component_b").select("a", "b")
+
+
 def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Components of documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -190,7 +199,14 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     )
     rest = stored(estimated(rest.distinct(), sets, percent), "pairs")
     if not rest.isEmpty():
-        found = components(links.union(confirmed(rest, docs, percent, width)))
+        # Most join a component through their nearest partner; the others' pairs are all confirmed.
+        nearest = rest.groupBy("a").agg(F.max_by("b", "near").alias("b"))
+        nearest = nearest.union(rest.groupBy("b").agg(F.max_by("a", "near").alias("a")).select("a", "b")).distinct()
+        links = stored(links.union(confirmed(nearest, docs, percent, width)), "links")
+        found = components(links)
+        apart = stored(between_components(rest, found), "pairs")
+        if not apart.isEmpty():
+            found = components(links.union(confirmed(apart, docs, percent, width)))
 
     named = classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
     named = stored(named.select("digest", F.coalesce("component_id", "class_id").alias("component_id")), "named-classes")
