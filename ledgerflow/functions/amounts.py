@@ -17,7 +17,10 @@ from ledgerflow.functions.text import strip_outer
 # side of it), and an optional exponent. ASCII digits only.
 AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Typed budget amounts: digits with at most one dot, nothing else.
-BUDGET_AMOUNT_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+BUDGET_AMOUNT_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+
+# More digits than any 64-bit amount in accepted text has, zeros included.
+BEYOND_RANGE = 1000
 
 RUPEE = "₹"
 
@@ -30,7 +33,7 @@ def parse_amount(c: Column | str) -> Column:
     """Free text to whole rupees (bigint), truncated toward zero.
 
     Plain decimals keep their integer digits exactly, so large values do not
-    pass through a double. Exponent forms go through a wide decimal. Text
+    pass through a double, with an exponent or without. Text
     outside the grammar, or a value outside the 64-bit range, gives null.
     """
     text = strip_outer(_col(c))
@@ -40,7 +43,16 @@ def parse_amount(c: Column | str) -> Column:
     int_part = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
     int_digits = F.when(int_part.rlike("[0-9]"), int_part).otherwise(F.lit("0"))
     plain = int_digits.try_cast("bigint")
-    scientific = text.try_cast("decimal(38,18)").try_cast("bigint")
+    # With an exponent the dot moves within the digits, so that nothing is rounded on the way.
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    beyond = F.when(exponent.startswith("-"), -BEYOND_RANGE).otherwise(BEYOND_RANGE)
+    digits = F.concat(F.regexp_replace(int_part, "[+-]", ""), fraction)
+    ahead = F.length(F.regexp_replace(int_part, "[+-]", "")) + F.coalesce(exponent.try_cast("int"), beyond)
+    ahead = F.greatest(F.lit(0), F.least(F.lit(BEYOND_RANGE), ahead))
+    moved = F.when(digits.rlike("[1-9]"), F.rpad(digits, ahead, F.lit("0"))).otherwise(F.lit("0"))
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    scientific = F.concat(sign, F.when(moved == "", F.lit("0")).otherwise(moved)).try_cast("bigint")
     return F.when(ok & ~has_exp, plain).when(ok & has_exp, scientific)
 
 

@@ -234,7 +234,7 @@ def rename_category_rules(rules: DataFrame, ledger: DataFrame, renames: DataFram
     return staying.unionByName(arriving)
 
 
-def resolve_rename_chains(ledger: DataFrame, renames: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_rename_chains(ledger: DataFrame, renames: DataFrame) -> DataFrame:
     """Each account's final name after replaying every rename as its own call, in edit order.
 
     Each rename points to the next rename of the same user, after it, whose
@@ -279,7 +279,7 @@ def resolve_rename_chains(ledger: DataFrame, renames: DataFrame, max_rounds: int
     )
 
     # Pointer doubling over the rename links.
-    for _ in range(max_rounds):
+    while True:
         target = links.select(
             F.col("username").alias("__t_user"),
             F.col("node").alias("__t_node"),
@@ -304,8 +304,6 @@ def resolve_rename_chains(ledger: DataFrame, renames: DataFrame, max_rounds: int
         )
         if links.where(F.col("next").isNotNull()).isEmpty():
             break
-    else:
-        raise RuntimeError("rename chains did not resolve; raise max_rounds")
 
     finals = links.join(
         valid.select("username", F.col("edit_seq").alias("last"), F.col("new_name").alias("__final")),

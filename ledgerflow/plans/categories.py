@@ -115,7 +115,7 @@ def write_renames(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
         "rules": f"{out_dir}/payee_rules",
         "refused": f"{out_dir}/refused_renames",
     }
-    sinks.write_table(ops.rename_accounts(ledger, renames), paths["ledger"])
+    sinks.write_ledger(ops.rename_accounts(ledger, renames), paths["ledger"])
     sinks.write_table(ops.rename_category_rules(rules, ledger, renames), paths["rules"])
     sinks.write_table(ops.refused_renames(renames), paths["refused"])
     return paths

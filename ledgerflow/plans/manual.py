@@ -44,11 +44,12 @@ def run_manual_ingest(
     """Quarantine rejected entries and append the accepted new ones to the ledger table.
 
     Returns the number of rows appended; a rerun appends nothing because
-    ids depend only on the user and entry number.
+    ids depend only on the user and entry number. Each batch's rejected
+    entries stay in a folder of their own under ``quarantine_path``.
     """
     ledger = read_path(spark, ledger_path, "ledger")
     added = checkpointed(ops.ingest_manual_entries(entries, ledger, batch_id), eager=True)
-    ops.rejected_entries(entries).write.mode("overwrite").parquet(quarantine_path)
+    ops.rejected_entries(entries).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
     count = added.count()
     if count:
         sinks.append_ledger(added, ledger_path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from ledgerflow.operators import statements as ops
 from ledgerflow.plans.common import SQL_STRIP, sql_parse_amount
 from ledgerflow.schemas import LEDGER, STATEMENT_KEY
 from ledgerflow.sources import sinks
-from ledgerflow.sources.tables import distinct_statement_rows, read_path, read_table
+from ledgerflow.sources.tables import distinct_statement_rows, matching_paths, read_path, read_table
 from ledgerflow.sources.workbooks import scan_statement_workbooks, statement_lines_from_cells
 from ledgerflow.session import checkpointed
 
@@ -143,11 +142,8 @@ def run_statement_import(
     ledger as it was; importing the same rows again adds nothing, and when
     nothing is new nothing is written.
     """
-    try:
-        ledger = read_path(spark, ledger_path, "ledger")
-        ledger.limit(1).collect()
-    except AnalysisException:
-        ledger = spark.createDataFrame([], LEDGER)
+    stored = matching_paths(spark, ledger_path)
+    ledger = read_path(spark, ledger_path, "ledger") if stored else spark.createDataFrame([], LEDGER)
     added = checkpointed(ops.import_statements(lines, rules, ledger, batch_id), eager=True)
     count = added.count()
     if count:

@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 from ledgerflow.schemas import ARRIVAL_KEY, STATEMENT_KEY, TABLES
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """``<data_dir>/<name>.parquet`` if present, else ``<data_dir>/<name>`` (a folder)."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """(path, whether it is a folder) of all that matches a pattern, in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [(str(found.getPath()), found.isDirectory()) for found in store.globStatus(path) or []]
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet`` (a file or a folder) if present, else the folder ``<data_dir>/<name>``."""
     single = os.path.join(data_dir, f"{name}.parquet")
-    if data_dir.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(single):
-        return single
-    return os.path.join(data_dir, name)
+    return single if matching_paths(spark, single) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the engine's tables with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -135,12 +135,13 @@ def read_workbook_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
         sheet = archive.read(_first_sheet_path(archive))
     except (zipfile.BadZipFile, KeyError, StopIteration, ElementTree.ParseError) as exc:
         raise ValueError(f"unreadable workbook: {exc}") from exc
-    widest = 0
+    widest = row_no = 0
     rows: list[tuple[int, list[str | None]]] = []
     for _, element in ElementTree.iterparse(io.BytesIO(sheet)):
         if element.tag != f"{_MAIN}row":
             continue
-        row_no = int(element.get("r"))
+        # A row without a stated number follows the one before it.
+        row_no = int(element.get("r", row_no + 1))
         cells: list[str | None] = [None] * CELL_COLUMNS
         for position, cell in enumerate(element.iter(f"{_MAIN}c"), start=1):
             ref = _CELL_REF.match(cell.get("r", ""))
@@ -168,15 +169,16 @@ def owner_and_file(path: str) -> tuple[str | None, str]:
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
+            out = []
             user, name = owner_and_file(path)
             try:
                 for row_no, cells in read_workbook_rows(bytes(content)):
                     out.append((user, name, row_no, *cells, None))
-            except ValueError as exc:
-                out.append((user, name, None, *([None] * CELL_COLUMNS), str(exc)))
-        yield pd.DataFrame(out, columns=CELL_ROWS.fieldNames())
+            except Exception as exc:
+                # Damaged files fail in many ways; each costs its own rows, never the job.
+                out = [(user, name, None, *([None] * CELL_COLUMNS), f"{type(exc).__name__}: {exc}")]
+            yield pd.DataFrame(out, columns=CELL_ROWS.fieldNames())
 
 
 def decode_workbook_files(files: DataFrame) -> DataFrame:

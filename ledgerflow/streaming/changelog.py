@@ -9,11 +9,12 @@ work per batch is proportional to what changed, not to the whole table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.sources.tables import matching_paths
+
 EPOCH = "epoch"
 
 
@@ -25,10 +26,9 @@ def write_epoch(rows: DataFrame, path: str, epoch_id: int) -> None:
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written so far (optionally only epochs before ``before``), with their epoch."""
     full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType(), True)])
-    try:
-        rows = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    if not matching_paths(spark, path):
         return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).parquet(path)
     if before is not None:
         rows = rows.where(F.col(EPOCH) < F.lit(before))
     return rows

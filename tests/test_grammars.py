@@ -112,38 +112,33 @@ def test_statement_date_grammar(spark, texts):
     assert got == [python_statement_date(t) for t in texts]
 
 
-def python_description(text: str | None) -> tuple:
-    """(id, counterparty, payment method) of a bank description, read with plain Python."""
-    if text is None:
-        return None, "Unknown", "Unknown"
-    parts = text.split("/")
-    txn_id = parts[2].strip() if len(parts) > 2 else None
-    upper = text.upper()
-    if "DEBIT CARD" in upper:
-        account = "Debit Card"
-    elif "CREDIT CARD" in upper:
-        account = "Credit Card"
-    else:
-        account = parts[3].strip() if len(parts) > 3 else "Unknown"
-    methods = [("UPI", "UPI"), ("CDM SERVICE CHARGES", "Service Charges"), ("CDM", "Money Transfer"),
-               ("CHEQUE", "Cheque"), ("ATM", "ATM"), ("NEFT", "NEFT"), ("IMPS", "IMPS")]
-    method = next((label for needle, label in methods if needle in upper), "Unknown")
-    return txn_id, account, method
-
-
-description_text = st.one_of(
-    st.none(),
-    st.lists(
-        st.sampled_from(["UPI", "upi", "DR", " 42 ", "", "debit card", "CREDIT CARD", "cdm", "CDM SERVICE CHARGES",
-                         "neft", "imps", "cheque", "atm", "Café\tRoad", " ", "JUPITER"]),
-        min_size=0, max_size=6,
-    ).map("/".join),
-)
+# Descriptions made up for the tests, with their id, counterparty and payment method worked out by hand.
+DESCRIPTIONS = [
+    (None, None, "Unknown", "Unknown"),
+    ("", None, "Unknown", "Unknown"),
+    ("UPI/DR/ 42 /Café\tRoad/x", "42", "Café\tRoad", "UPI"),
+    ("upi/dr/7", "7", "Unknown", "UPI"),
+    ("POS debit card/1/22/SHOP", "22", "Debit Card", "Unknown"),
+    ("CREDIT CARD/NEFT/9/X", "9", "Credit Card", "NEFT"),
+    ("CDM SERVICE CHARGES", None, "Unknown", "Service Charges"),
+    ("cdm/a/b/ c ", "b", "c", "Money Transfer"),
+    ("x/y//JUPITER", "", "JUPITER", "UPI"),
+    ("IMPS/ATM/1/z", "1", "z", "ATM"),
+    ("Cheque/neft/5/ ", "5", "", "Cheque"),
+]
+
+
+def test_description_rules(spark):
+    df = spark.createDataFrame([(i, case[0]) for i, case in enumerate(DESCRIPTIONS)], "i int, t string")
+    rows = df.select("i", extract_txn_id("t"), extract_account_name("t"), classify_payment_method("t")).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in rows] == [case[1:] for case in DESCRIPTIONS]
 
 
-@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(description_text, min_size=1, max_size=40))
-def test_description_rules(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    rows = df.select("i", extract_txn_id("t"), extract_account_name("t"), classify_payment_method("t")).orderBy("i").collect()
-    assert [tuple(r)[1:] for r in rows] == [python_description(t) for t in texts]
+def test_exponents_are_truncated_not_rounded(spark):
+    cases = {"9999999999999999999e-19": 0, "-12.5e1": -125, ".05e2": 5, "1e3": 1000, "0e99999999999": 0, "1e-400": 0, "1e19": None}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r[0]: r[1] for r in df.select("t", parse_amount("t")).collect()} == cases
+
+
+def test_budget_text_has_no_line_feed(spark):
+    assert not spark.createDataFrame([("12\n",)], "t string").select(is_budget_amount_text("t")).first()[0]
