@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ from ledgerflow.llm.text import A_TO_Z, stored, text_slices
 
 #: Address bits the directory can grow to: at most 65,536 buckets.
 MAX_DEPTH = 16
+#: Stands for a missing ``doc_id``, so that any other is kept before it.
+SMALLEST = np.iinfo(np.int64).min
 #: Distinct text a bucket may hold before it splits.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def directory(held: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH) -> list[int]:
@@ -52,12 +55,14 @@ def to_owners(buckets: np.ndarray):
 
     def address(batches):
         for batch in text_slices(batches):
-            merged = pa.Table.from_batches([batch]).group_by(["key", "text"])
-            merged = merged.aggregate([("doc_id", "max"), ("doc_id", "count")]).combine_chunks()
-            keys = merged["key"].to_numpy().view(np.uint64)
-            bucket = pa.array(buckets[(keys >> np.uint64(64 - MAX_DEPTH)).astype(np.int64)])
-            for part in merged.append_column("bucket", bucket).to_batches():
-                yield part.select(["bucket", "key", "text", "doc_id_max", "doc_id_count"])
+            coded = batch.column("text").dictionary_encode()
+            codes, ids = coded.indices.to_numpy(), pc.fill_null(batch.column("doc_id"), SMALLEST).to_numpy()
+            keep, keys = np.full(len(coded.dictionary), SMALLEST), np.zeros(len(coded.dictionary), np.int64)
+            np.maximum.at(keep, codes, ids)
+            keys[codes] = batch.column("key").to_numpy()
+            bucket = buckets[(keys.view(np.uint64) >> np.uint64(64 - MAX_DEPTH)).astype(np.int64)]
+            columns = [pa.array(bucket), pa.array(keys), coded.dictionary, pa.array(keep), pa.array(np.bincount(codes))]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "key", "text", "doc_id", "copies"])
 
     return address
 
