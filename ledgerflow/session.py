@@ -84,12 +84,12 @@ def use_shared_checkpoints(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpointed(df: DataFrame, eager: bool = False) -> DataFrame:
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """``df.checkpoint(eager)`` into the shared checkpoint folder.
 
-    A lazy checkpoint is written by the first job that computes ``df``;
-    every branch of that job reads the same evaluation, and later jobs and
-    recovery after a lost executor read the written files.
+    ``df`` is computed and written now; all later plans, and recovery after a
+    lost executor, read the written files. A lazy checkpoint would compute it
+    once for every branch of the first job and once more to write it.
     """
     use_shared_checkpoints(df.sparkSession)
     return df.checkpoint(eager=eager)
