@@ -3,9 +3,10 @@
 Each distinct shingle set keeps its smallest hashes, a bottom-k sketch from one
 hash function. Inverted lists of retained values bring similar documents
 together, the sketch of the union estimates their similarity, and the full sets
-confirm it. Only components are wanted, so a list first compares all its
-documents with one of them, and then only documents still in different
-components with each other: thousands of copies do not become millions of pairs.
+confirm it. Only components are wanted, so each list compares its documents with
+one of them, its hub. Documents unlike their hub are then compared only with those
+that differ from it in the same shingles: thousands of copies do not become
+millions of pairs.
 """
 
 from __future__ import annotations
@@ -92,7 +93,7 @@ def similar_sizes(a, b, percent: int):
 
 
 def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose union's sketch does not rule them out, with their similarity there (``near``)."""
+    """Pairs (a, b) whose union's sketch does not rule them out."""
     sketch = sets.select("doc_id", "sketch")
     both = (
         pairs.join(sketch.toDF("a", "sketch_a"), "a")
@@ -101,38 +102,51 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("shared", F.size(F.array_intersect("union", F.array_intersect("sketch_a", "sketch_b"))))
     )
     least = F.when(F.size("union") < SKETCH, F.size("union") * percent / 100).otherwise(surely_shared(SKETCH, percent))
-    return both.where(F.col("shared") >= least).select("a", "b", (F.col("shared") / F.size("union")).alias("near"))
+    return both.where(F.col("shared") >= least).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Pairs (a, b) that are similar by their full shingle sets.
+def compared(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Pairs (a, b) by their full shingle sets, of ``n_a`` and ``n_b`` shingles.
+
+    ``alike`` tells whether they are similar, ``changed`` how many shingles only
+    one has. Where ``a`` has several partners, ``changes`` holds the first of
+    these, those of ``b`` before those of ``a``: as many as a text similar to
+    ``b`` can lack, and one more.
 
     The text of ``a`` travels once for every few hundred partners, to wherever
     they are compared; a task holds one such set at a time.
     """
-    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
-    dealt = pairs.join(many, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.col("b").alias("doc_id"))
-    heads = many.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    needed = dealt.unionByName(heads.withColumn("doc_id", F.col("a")))
-    texts = needed.join(docs.select("doc_id", "text"), "doc_id").withColumn("other", F.col("a") != F.col("doc_id"))
+    many = pairs.groupBy("a").agg(F.count("*").alias("partners"))
+    parts = F.ceil(F.col("partners") / COMPARED)
+    dealt = pairs.join(many, "a").select("a", F.pmod(F.xxhash64("b"), parts).alias("part"), F.col("b").alias("doc_id"), "partners")
+    heads = many.select("a", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.col("a").alias("doc_id"), "partners")
+    texts = dealt.unionByName(heads).join(docs.select("doc_id", "text"), "doc_id")
+    texts = texts.withColumn("other", F.col("a") != F.col("doc_id"))
+    schema = "a long, b long, n_a long, n_b long, alike boolean, changed long, changes array<long>"
+    arrow = [pa.int64()] * 4 + [pa.bool_(), pa.int64(), pa.list_(pa.int64())]
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def compare(batches):
         head, of = None, None
         for batch in text_slices(batches):
-            rows = zip(*(batch.column(c).to_pylist() for c in ("a", "part", "doc_id")), strict=True)
+            rows = zip(*(batch.column(c).to_pylist() for c in ("a", "part", "doc_id", "partners")), strict=True)
             found = []
-            for (a, part, doc_id), held in zip(rows, shingle_sets(batch.column("text"), width), strict=True):
+            for (a, part, doc_id, partners), held in zip(rows, shingle_sets(batch.column("text"), width), strict=True):
                 if a == doc_id:
                     head, of = held, (a, part)
                 elif of == (a, part):
-                    shared = len(np.intersect1d(head, held, assume_unique=True))
-                    if 100 * shared >= percent * (len(head) + len(held) - shared):
-                        found.append((a, doc_id))
-            a, b = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                    added = np.setdiff1d(held, head, assume_unique=True)
+                    lost = np.setdiff1d(head, held, assume_unique=True)
+                    changed, both = len(added) + len(lost), len(head) + len(held)
+                    first = (100 - percent) * len(held) // percent + 1 if partners > 1 else 0
+                    changes = np.concatenate([added, lost])[:first].view(np.int64)
+                    alike = (100 + percent) * changed <= (100 - percent) * both
+                    found.append((a, doc_id, len(head), len(held), alike, changed, changes))
+            columns = zip(*found, strict=True) if found else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, arrow, strict=True)], names)
 
     together = texts.repartition("a", "part").sortWithinPartitions("a", "part", "other")
-    return together.select("a", "part", "doc_id", "text").mapInArrow(compare, "a long, b long")
+    return together.select("a", "part", "doc_id", "partners", "text").mapInArrow(compare, schema)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -156,12 +170,37 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def between_components(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose documents are not in one component yet."""
+def with_components(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the components of both."""
     for side in "ab":
         own = found.toDF(side, f"component_{side}")
         pairs = pairs.join(own, side, "left").withColumn(f"component_{side}", F.coalesce(f"component_{side}", side))
-    return pairs.where("component_a != component_b").select("a", "b")
+    return pairs
+
+
+def sharing_changes(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can be similar among the documents compared with one hub.
+
+    Texts that are similar to each other, one of them not to their hub, differ
+    from the hub in part in the same shingles. Copies changed each in its own way
+    share hardly any of their first changes, so no pairs arise from them. Where
+    the first shared change stands bounds how many shingles the two can share.
+    """
+    place = ["a", "b", "n_a", "n_b", "component_b", "changed", F.posexplode("changes").alias("at", "change")]
+    apart = members.where("component_a != component_b")
+    x = apart.select(*place).alias("x")
+    y = members.join(apart.select("a").distinct(), "a", "left_semi").select(*place)
+    # x differs from the hub by more than similar texts do, which leaves y the first half of its changes.
+    y = y.where(f"2 * at * {100 + percent} < changed * {100 + percent} + {100 - percent} * (n_b - n_a)").alias("y")
+    differing = f"{100 - percent} * (x.n_b + y.n_b)"
+    more = f"{100 + percent} * (x.changed - y.changed)"
+    return (
+        x.join(y, F.expr("x.a = y.a AND x.change = y.change AND x.component_b != y.component_b"))
+        .where(f"2 * x.at * {100 + percent} <= {differing} + {more} AND 2 * y.at * {100 + percent} <= {differing} - {more}")
+        .where(similar_sizes(F.col("x.n_b"), F.col("y.n_b"), percent))
+        .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
+        .distinct()
+    )
 
 
 def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -180,33 +219,23 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     sets = sketched.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     sets = sets.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketch")
 
-    lists = stored(inverted_lists(sets, percent), "lists-with-hubs")
-    alike = similar_sizes(F.col("n_shingles"), F.col("hub_shingles"), percent)
-    pairs = lists.where(alike & (F.col("doc_id") != F.col("hub"))).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = stored(confirmed(stored(estimated(pairs.distinct(), sets, percent), "pairs"), docs, percent, width), "links")
+    lists = inverted_lists(sets, percent).where("doc_id != hub")
+    pairs = lists.groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b")).agg(
+        F.first(similar_sizes(F.col("n_shingles"), F.col("hub_shingles"), percent)).alias("similar_sizes")
+    )
+    pairs = stored(pairs, "hub-pairs")
+    several = pairs.groupBy("a").agg(F.count("*").alias("partners")).where("partners > 1")
+    single = estimated(pairs.where("similar_sizes").join(several, "a", "left_anti"), sets, percent)
+    pairs = pairs.join(several, "a", "left_semi").select("a", "b").union(single)
+    members = stored(compared(pairs, docs, percent, width), "compared")
+    links = members.where("alike").select("a", "b")
     found = components(links)
 
-    # What is not in the component of its list's hub is compared with all the rest of the list.
-    own = lists.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    of_hub = found.select(F.col("doc_id").alias("hub"), F.col("component_id").alias("hub_component"))
-    own = own.join(of_hub, "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
-    own = stored(own.where("doc_id != hub"), "list-components")
-    x, y = own.where("component_id != hub_component").alias("x"), own.alias("y")
-    rest = (
-        x.join(y, F.expr("x.value = y.value AND x.component_id != y.component_id"))
-        .where(similar_sizes(F.col("x.n_shingles"), F.col("y.n_shingles"), percent))
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    )
-    rest = stored(estimated(rest.distinct(), sets, percent), "pairs")
+    # Whatever is not in its hub's component may still be similar to others compared with that hub.
+    members = with_components(members.where("size(changes) > 0"), found)
+    rest = stored(estimated(sharing_changes(members, percent), sets, percent), "pairs")
     if not rest.isEmpty():
-        # Most join a component through their nearest partner; the others' pairs are all confirmed.
-        nearest = rest.groupBy("a").agg(F.max_by("b", "near").alias("b"))
-        nearest = nearest.union(rest.groupBy("b").agg(F.max_by("a", "near").alias("a")).select("a", "b")).distinct()
-        links = stored(links.union(confirmed(nearest, docs, percent, width)), "links")
-        found = components(links)
-        apart = stored(between_components(rest, found), "pairs")
-        if not apart.isEmpty():
-            found = components(links.union(confirmed(apart, docs, percent, width)))
+        found = components(links.union(compared(rest, docs, percent, width).where("alike").select("a", "b")))
 
     named = classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
     named = stored(named.select("digest", F.coalesce("component_id", "class_id").alias("component_id")), "named-classes")
