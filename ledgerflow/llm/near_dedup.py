@@ -70,16 +70,16 @@ def inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
         F.col("n_shingles") <= SKETCH * percent // 100, F.ceil(F.col("n_shingles") * percent / 100)
     ).otherwise(surely_shared(SKETCH, percent))
     ranked = (
-        values.join(spread.where("spread > 1"), "value", "left")
+        values.join(spread.where("spread > 1"), "value")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("spread", F.lit(1)).alias("spread"), "value"))).alias("all"))
+        .agg(F.sort_array(F.collect_list(F.struct("spread", "value"))).alias("shared"))
         .join(sets.select("doc_id", "n_shingles"), "doc_id")
     )
-    rarest = F.slice("all", F.lit(1), (F.size("all") - least + 1).cast("int"))
-    common = F.aggregate("all", F.lit(0).cast("long"), lambda total, x: total + x["spread"])
+    # Values that no other document retains are the rarest; they link nothing, so only the rest of the rarest is listed.
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - least + 1, F.lit(0)).cast("int"))
+    common = F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["spread"])
     lists = (
         ranked.select("doc_id", "n_shingles", common.alias("common"), F.explode(rarest).alias("of"))
-        .where("of.spread > 1")
         .select(F.col("of.value").alias("value"), "doc_id", "n_shingles", "common")
     )
     lists = stored(lists, "inverted-lists")
@@ -213,11 +213,10 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     ``doc_id`` should share their text. Further columns are left out, and an
     empty table gives no rows.
     """
-    sketched = stored(sketches(docs, width), "sketches")
-    classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    classes = stored(classes, "shingle-classes")
-    sets = sketched.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    sets = sets.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketch")
+    sketched = stored(sketches(docs, width).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    classes = stored(classes.select("digest", F.col("first.doc_id").alias("class_id"), "first.row"), "shingle-classes")
+    sets = sketched.join(classes.select("row"), "row", "left_semi").select("doc_id", "n_shingles", "sketch")
 
     lists = inverted_lists(sets, percent).where("doc_id != hub")
     pairs = lists.groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b")).agg(
@@ -240,7 +239,7 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     named = classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
     named = stored(named.select("digest", F.coalesce("component_id", "class_id").alias("component_id")), "named-classes")
     component = F.coalesce("component_id", "doc_id")
-    return sketched.drop("sketch").join(named, "digest", "left").select(
+    return sketched.drop("sketch", "row").join(named, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
