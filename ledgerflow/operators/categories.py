@@ -86,9 +86,13 @@ def refused_category_edits(edits: DataFrame) -> DataFrame:
 
 
 def _apply_to_ledger(ledger: DataFrame, decided: DataFrame, only_uncategorized: bool) -> DataFrame:
-    """Set the decided category on matching rows of the deduplicated ledger."""
+    """Set the decided category on matching rows of the deduplicated ledger.
+
+    The decisions are checkpointed, so that adaptive execution can split the
+    join where one account has very many rows.
+    """
     rows = distinct_arrivals(ledger)
-    joined = rows.join(decided.select(*ACCOUNT_KEY, "__new"), ACCOUNT_KEY, "left")
+    joined = rows.join(checkpointed(decided.select(*ACCOUNT_KEY, "__new")), ACCOUNT_KEY, "left")
     matched = F.col("__new").isNotNull()
     if only_uncategorized:
         matched = matched & (F.col("category") == F.lit(UNCATEGORIZED))
@@ -195,7 +199,8 @@ def rename_accounts(ledger: DataFrame, renames: DataFrame) -> DataFrame:
         .agg(F.min_by("new_name", "edit_seq").alias("__new_name"))
         .withColumnRenamed("old_name", "account_name")
     )
-    rows = distinct_arrivals(ledger).join(mapping, ACCOUNT_KEY, "left")
+    # Checkpointed, so that the join of an account with very many rows can be split.
+    rows = distinct_arrivals(ledger).join(checkpointed(mapping), ACCOUNT_KEY, "left")
     return rows.withColumn(
         "account_name", F.coalesce(F.col("__new_name"), F.col("account_name"))
     ).select(*LEDGER_COLUMNS)
@@ -329,7 +334,7 @@ def payee_category_consensus(ledger: DataFrame, rules: DataFrame) -> DataFrame:
         ).select("username", "batch_id", "source_file", "row_no", "account_name", "category")
     )
     # Rows per payee, category and user, shared by the two aggregations below
-    # through a lazy checkpoint, so the ledger is scanned and shuffled once.
+    # through a checkpoint, so the ledger is scanned and shuffled once.
     per_user = checkpointed(
         rows.groupBy("account_name", "category", "username").agg(F.count(F.lit(1)).alias("n"))
     )

@@ -5,10 +5,9 @@ Evidence is tried from the most to the least specific:
 1. ``user_payee``: the category this user most often gave the same payee;
 2. ``payee``: the category all users most often gave the payee;
 3. ``rule``: the shared payee rule for the exact name;
-4. ``words``: a multinomial naive Bayes model over the words of the payee
-   name and description (Laplace smoothing), scored with joins: each row's
-   words meet the per-word category counts, and a grouped maximum picks the
-   best category among those that share a word with the row;
+4. ``words``: the most telling word of the payee name and description, the one
+   whose rows most consistently have one category; looked up only for rows
+   without any of the evidence above;
 5. ``prior``: the most common category overall.
 
 Everything is grouping and joining; no row's words or a category's rows are
@@ -27,20 +26,16 @@ from ledgerflow.session import checkpointed
 
 UNCATEGORIZED = "Uncategorized"
 PLACEHOLDER_ACCOUNTS = ("", "Unknown", "Debit Card", "Credit Card")
-# Laplace smoothing of word counts.
-SMOOTHING = 1.0
-# Words of fewer letters carry little meaning (dr, cr, to).
-MIN_WORD_LENGTH = 3
-# Words present in more than this share of training rows (upi, payment) are
-# dropped as uninformative.
-MAX_WORD_SHARE = 0.2
+# Rows of another category that each word is taken to have besides those seen,
+# so that a word seen once tells less than one seen often.
+UNSEEN_ROWS = 1
 
 
 def words(account: Column, description: Column) -> Column:
     """Distinct lower-case words of the payee name and description."""
     text = F.lower(F.concat_ws(" ", account, description))
     tokens = F.split(F.regexp_replace(text, r"[^\p{L}]+", " "), " ")
-    return F.array_distinct(F.filter(tokens, lambda w: F.length(w) >= MIN_WORD_LENGTH))
+    return F.array_distinct(F.filter(tokens, lambda w: w != ""))
 
 
 def _labelled(ledger: DataFrame) -> DataFrame:
@@ -58,32 +53,20 @@ def _top_category(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
     return best.select(*keys, F.col("t.category").alias(name))
 
 
-def word_model(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-word weights per category, per-category base terms) of a naive Bayes model."""
-    docs = labelled.select("category", F.explode(words(F.col("account_name"), F.col("description"))).alias("word"))
-    rows_total = labelled.count()
-    share = docs.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    kept = share.where(F.col("df") <= F.lit(MAX_WORD_SHARE * max(rows_total, 1))).select("word")
-    counts = docs.join(kept, "word").groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
-    vocabulary = kept.count()
-    per_category = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs")).join(
-        counts.groupBy("category").agg(F.sum("n").alias("words")), "category", "left"
+def telling_words(labelled: DataFrame) -> DataFrame:
+    """Per word its most frequent category and the share of its rows that have it (``trust``)."""
+    found = labelled.select("category", F.explode(words(F.col("account_name"), F.col("description"))).alias("word"))
+    counts = found.groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
+    per_word = counts.groupBy("word").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), "category")).alias("t"), F.sum("n").alias("rows")
     )
-    denominator = F.coalesce(F.col("words"), F.lit(0)) + F.lit(SMOOTHING * max(vocabulary, 1))
-    base = per_category.select(
-        "category",
-        (F.log(F.col("docs")) - F.log(F.lit(float(max(rows_total, 1))))).alias("log_prior"),
-        (F.log(F.lit(SMOOTHING)) - F.log(denominator)).alias("log_unseen"),
-    )
-    weights = counts.select(
-        "word", "category", (F.log(F.col("n") + F.lit(SMOOTHING)) - F.log(F.lit(SMOOTHING))).alias("weight")
-    )
-    return weights, base
+    trust = -F.col("t.neg") / (F.col("rows") + F.lit(UNSEEN_ROWS))
+    return per_word.select("word", F.col("t.category").alias("category"), trust.alias("trust"))
 
 
 def predict_categories(ledger: DataFrame, rules: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """A suggested category and the evidence used, for each Uncategorized row (or each ``targets`` row)."""
-    # Categorised rows feed every kind of evidence; a lazy checkpoint makes the
+    # Categorised rows feed every kind of evidence; a checkpoint makes the
     # ledger scan and deduplication run once for all of them.
     labelled = checkpointed(_labelled(ledger))
     if targets is None:
@@ -106,28 +89,20 @@ def predict_categories(ledger: DataFrame, rules: DataFrame, targets: DataFrame |
     top = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "category").first()
     prior = F.lit(top["category"] if top else None).cast("string")
 
-    weights, base = word_model(labelled)
-    target_words = targets.select(
-        *ARRIVAL_KEY, F.explode(words(F.col("account_name"), F.col("description"))).alias("word")
-    )
-    lengths = target_words.groupBy(*ARRIVAL_KEY).agg(F.count(F.lit(1)).alias("length"))
-    scored = (
-        target_words.join(weights, "word")
-        .groupBy(*ARRIVAL_KEY, "category")
-        .agg(F.sum("weight").alias("matched"))
-        .join(base, "category")
-        .join(lengths, ARRIVAL_KEY)
-        .withColumn("score", F.col("log_prior") + F.col("length") * F.col("log_unseen") + F.col("matched"))
-    )
-    by_words = scored.groupBy(*ARRIVAL_KEY).agg(F.max_by("category", "score").alias("words"))
-
-    joined = (
+    by_name = checkpointed(
         targets.join(by_user, ["username", "account_name"], "left")
         .join(by_payee, "account_name", "left")
         .join(by_rule, "account_name", "left")
-        .join(by_words, ARRIVAL_KEY, "left")
-        .withColumn("prior", prior)
     )
+    unnamed = by_name.where(F.coalesce("user_payee", "payee", "rule").isNull())
+    by_words = (
+        unnamed.select(*ARRIVAL_KEY, F.explode(words(F.col("account_name"), F.col("description"))).alias("word"))
+        .join(checkpointed(telling_words(labelled)), "word")
+        .groupBy(*ARRIVAL_KEY)
+        .agg(F.max(F.struct("trust", "category")).alias("best"))
+        .select(*ARRIVAL_KEY, F.col("best.category").alias("words"))
+    )
+    joined = by_name.join(by_words, ARRIVAL_KEY, "left").withColumn("prior", prior)
     evidence = ["user_payee", "payee", "rule", "words", "prior"]
     method = None
     for name in evidence:

@@ -27,6 +27,7 @@ from ledgerflow.functions.descriptions import (
 )
 from ledgerflow.functions.ids import surrogate_txn_id
 from ledgerflow.operators.categories import current_rules
+from ledgerflow.operators.keyed import with_keys_of
 from ledgerflow.operators.ranking import number_rows
 from ledgerflow.schemas import LEDGER_COLUMNS, STATEMENT_KEY
 from ledgerflow.sources.tables import distinct_statement_rows
@@ -114,7 +115,7 @@ def parsed_rows(lines: DataFrame) -> DataFrame:
     """Parsed statement rows, checkpointed.
 
     Several branches of the import and its summary read these rows; the
-    checkpoint (lazy, to the shared checkpoint folder) makes the scan,
+    checkpoint (in the shared checkpoint folder) makes the scan,
     deduplication and parsing run once and gives a lost executor a place to
     recover from.
     """
@@ -127,8 +128,12 @@ def complete_rows(lines: DataFrame) -> DataFrame:
 
 
 def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Category of each row from the shared rule for its exact counterparty, else Uncategorized."""
-    lookup = current_rules(rules).select(
+    """Category of each row from the shared rule for its exact counterparty, else Uncategorized.
+
+    The rules are checkpointed, so that adaptive execution can split the join
+    where many rows have the same counterparty.
+    """
+    lookup = checkpointed(current_rules(rules)).select(
         "account_name", F.col("category").alias("__rule_category")
     )
     return rows.join(lookup, "account_name", "left").withColumn(
@@ -136,25 +141,28 @@ def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
     ).drop("__rule_category")
 
 
-def classify_new_ids(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+def classify_new_ids(rows: DataFrame, ledger: DataFrame, streamed: DataFrame | None = None) -> DataFrame:
     """Mark rows with ids as added or known.
 
-    Known: the user's ledger has the id, or another file first by name
-    owns it. One aggregation over the new rows' ids and the ledger's ids
-    gives, per (user, id), whether the ledger has it and the first file by
-    name, so the ledger is scanned once; the aggregation reduces a very
-    common id map-side, and the join back can split its partition.
+    Known: the user's ledger has the id, or another file owns it. The first
+    file by name owns an id, but for ids in ``streamed``, ledger rows that
+    earlier parts of the same import added: those belong to the file they came
+    from, whose further rows are added too.
+
+    The ledger is reduced to the new rows' ids before it is shuffled. Ids are
+    checkpointed, so that adaptive execution can split the join of a very
+    common one.
     """
-    new_ids = rows.select("username", "txn_id", "source_file", F.lit(False).alias("__in_ledger"))
-    old_ids = ledger.select(
-        "username", "txn_id", F.lit(None).cast("string").alias("source_file"), F.lit(True).alias("__in_ledger")
-    )
-    per_id = (
-        new_ids.unionByName(old_ids)
-        .groupBy("username", "txn_id")
-        .agg(F.max("__in_ledger").alias("__in_ledger"), F.min("source_file").alias("__owner"))
-    )
-    marked = rows.join(per_id, ["username", "txn_id"], "left")
+    key = ["username", "txn_id"]
+    ids = checkpointed(rows.groupBy(*key).agg(F.min("source_file").alias("__owner")))
+    stored = with_keys_of(ledger.select(*key), ids, key).distinct().withColumn("__in_ledger", F.lit(True))
+    per_id = ids.join(stored, key, "left")
+    if streamed is not None:
+        before = with_keys_of(streamed.select(*key, "source_file"), ids, key)
+        before = before.groupBy(*key).agg(F.min("source_file").alias("__before"))
+        per_id = per_id.join(before, key, "left").withColumn("__owner", F.coalesce("__before", "__owner"))
+        per_id = per_id.drop("__before")
+    marked = rows.join(checkpointed(per_id), key, "left")
     status = (
         F.when(F.col("__in_ledger"), F.lit(KNOWN))
         .when(F.col("source_file") == F.col("__owner"), F.lit(ADDED))
@@ -168,24 +176,26 @@ def new_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     complete = drop_incomplete_rows(parse_statement_rows(lines)).where(
         F.col("extracted_id").isNotNull()
     )
-    rows = complete.select(*STATEMENT_KEY, F.col("extracted_id").alias("txn_id"))
+    rows = checkpointed(complete.select(*STATEMENT_KEY, F.col("extracted_id").alias("txn_id")))
     return classify_new_ids(rows, ledger).where(F.col("status") == ADDED).select(
         *STATEMENT_KEY, "txn_id"
     )
 
 
-def classified_statement_rows(lines: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every complete statement row, enriched, categorised and marked added or known."""
-    categorised = assign_category(with_txn_ids(complete_rows(lines)), rules)
-    return classify_new_ids(categorised, ledger)
+def lines_without_id(lines: DataFrame) -> DataFrame:
+    """The statement lines whose description holds no transaction id."""
+    return lines.where(extract_txn_id("c3").isNull())
 
 
 def import_statements(
-    lines: DataFrame, rules: DataFrame, ledger: DataFrame, batch_id: int
+    lines: DataFrame, rules: DataFrame, ledger: DataFrame, batch_id: int, streamed: DataFrame | None = None
 ) -> DataFrame:
-    """The ledger rows an import adds, in ledger column order."""
-    classified = classified_statement_rows(lines, rules, ledger)
-    return classified.where(F.col("status") == ADDED).select(
+    """The ledger rows an import adds, in ledger column order.
+
+    ``streamed`` holds what earlier parts of the same import added.
+    """
+    classified = classify_new_ids(with_txn_ids(complete_rows(lines)), ledger, streamed)
+    return assign_category(classified.where(F.col("status") == ADDED), rules).select(
         "username",
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "source_file",

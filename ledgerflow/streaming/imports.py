@@ -16,10 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import manual as manual_ops
 from ledgerflow.operators import statements as statement_ops
-from ledgerflow.schemas import LEDGER, LEDGER_COLUMNS, MANUAL_ENTRIES, STATEMENT_LINES
+from ledgerflow.operators.keyed import with_keys_of
+from ledgerflow.schemas import LEDGER, LEDGER_COLUMNS, MANUAL_ENTRIES, STATEMENT_KEY, STATEMENT_LINES
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.workbooks import BINARY_FILES, decode_workbook_files, statement_lines_from_cells
 from ledgerflow.streaming import changelog
 
+FILE_KEY = ["username", "source_file"]
 QUARANTINE_COLUMNS = ["username", "row_no", "reject_reason"]
 
 
@@ -76,13 +79,22 @@ def start_statement_import(
 
     Files should arrive in name order: within a micro-batch the first file
     by name owns a repeated id, across micro-batches the earlier batch does.
+    A statement may arrive in several parts, in the order of its rows. Lines
+    without an id are kept beside the checkpoint, since ids made for further
+    lines depend on how many equal ones came before.
     """
     spark = lines_stream.sparkSession
+    waiting = f"{checkpoint_path}/lines_without_id"
 
     def import_batch(batch: DataFrame, epoch_id: int) -> None:
-        ledger = ledger_so_far(spark, base_ledger, added_path, epoch_id)
-        added = statement_ops.import_statements(batch, rules, ledger, batch_base + epoch_id)
-        changelog.write_epoch(added, added_path, epoch_id)
+        files = checkpointed(batch.select(*FILE_KEY).distinct())
+        earlier = changelog.read_epochs(spark, waiting, STATEMENT_LINES, before=epoch_id).select(*batch.columns)
+        lines = batch.unionByName(with_keys_of(earlier, files, FILE_KEY))
+        streamed = changelog.read_epochs(spark, added_path, LEDGER, before=epoch_id).select(*LEDGER_COLUMNS)
+        found = statement_ops.import_statements(lines, rules, base_ledger, batch_base + epoch_id, streamed)
+        stored = with_keys_of(streamed, files, FILE_KEY).select(*STATEMENT_KEY)
+        changelog.write_epoch(statement_ops.lines_without_id(batch), waiting, epoch_id)
+        changelog.write_epoch(found.join(stored, STATEMENT_KEY, "left_anti").select(*LEDGER_COLUMNS), added_path, epoch_id)
 
     return _start(lines_stream, import_batch, checkpoint_path, available_now)
 

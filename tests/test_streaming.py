@@ -131,3 +131,26 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     with_snapshot = changelog.latest_rows(spark, path, schema, ["k"], f"{scratch}/snap")
     assert collect(with_snapshot) == collect(changelog.latest_rows(spark, path, schema, ["k"]))
     assert collect(with_snapshot) == [("a", 5), ("b", 7), ("c", 3)]
+
+
+def test_a_statement_in_several_parts_is_imported_whole(spark, scratch):
+    # Lines made up for the test: repeated ids, lines without an id, one sent twice, and ids the ledger has.
+    texts = ["UPI/DR/5/Shop/x", "Cash", "UPI/DR/5/Shop/x", "Cash", "Cash", "UPI/DR/9/Cafe/x", "UPI/DR/5/Shop/x", "Cash"]
+    columns = "username string, source_file string, row_no long, c1 string, c2 string, c3 string, c4 string, c5 string, c6 string"
+    rows = [("ann", "a.xlsx", 21 + i, "2024-03-05", None, text, None, "10", None) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, columns)
+    rules = spark.createDataFrame([("Shop", "food")], "account_name string, category string")
+    nothing = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "ledger").limit(0)
+    first = s.import_statements(lines.where("row_no IN (22, 26)"), rules, nothing, 1)
+    first.write.parquet(f"{scratch}/ledger")
+    ledger = spark.read.parquet(f"{scratch}/ledger")
+
+    source, added = f"{scratch}/inbox", f"{scratch}/added"
+    os.makedirs(source)
+    for i, part in enumerate([rows[:2], rows[2:4], rows[3:7], rows[7:]]):
+        _write_file(spark.createDataFrame(part, columns), f"{source}/part-{i}.parquet")
+        stream = imports.read_file_stream(spark, source, "statement_lines", max_files_per_trigger=1)
+        imports.start_statement_import(stream, rules, ledger, added, f"{scratch}/ck").awaitTermination()
+    got = collect(imports.added_rows(spark, added).drop("batch_id"))
+    assert got == collect(s.import_statements(lines, rules, ledger, 1).drop("batch_id"))
+    assert len(got) == 6
