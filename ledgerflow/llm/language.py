@@ -3,8 +3,8 @@
 Each language has an interpolated Kneser-Ney model of the characters of its
 words. The models lie together in sorted arrays of n-gram hashes with one column
 per language. A text has the language whose model gives it the lowest
-cross-entropy per character, and is rejected where even that is higher than
-what texts of other languages reach under the same model.
+cross-entropy per character, and is rejected where even that is well above what
+texts of this language reach that the model has not learned from.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ DISCOUNT = 0.75
 LEARNED_TEXTS = 500
 #: Characters after which a text gives no more certainty about its language.
 EVIDENCE = 100
+#: Deviations of a language's own texts by which a text may lie above their mean. It is wide because
+#: lists, names and quotes set single texts apart; texts of other languages lie further off still.
+MARGIN = 8
+#: Texts of each language that set its limit, at least; up to half of a rare language's texts.
+LEAST_CHECKED = 5
 NO_LETTER = "und"
 PREDICTED = "lang_pred string, score double, entropy double, rejected boolean"
 
@@ -119,7 +124,7 @@ class CharacterModels:
         evidence = np.minimum(size, EVIDENCE)[:, None]
         score = 1 / np.exp(-(entropy - lowest[:, None]) * evidence).sum(axis=1)
         none = size == 0
-        limit = self.limits[best] + 4 * self.spread / np.sqrt(np.maximum(size, 1))
+        limit = self.limits[best] + MARGIN * self.spread / np.sqrt(np.clip(size, 1, EVIDENCE))
         names = [NO_LETTER if n else self.languages[b] for n, b in zip(none, best, strict=True)]
         return self._columns(names, np.where(none, 0.0, score), lowest, none | (lowest > limit))
 
@@ -170,8 +175,9 @@ def kneser_ney(counts: dict[str, Counter]) -> CharacterModels:
 def learn_languages(labelled: DataFrame, texts: int = LEARNED_TEXTS, seed: int = 5) -> CharacterModels:
     """Models of the languages of ``lang``, from ``text``; rows without either are passed over.
 
-    At most about ``texts`` rows per language are learned from, and a tenth as
-    many set the limits of rejection. Without a labelled row there are no models.
+    At most about ``texts`` rows per language are learned from. Others, a tenth
+    as many, set the limit of rejection; a language with too few rows to keep one
+    back has none. Without a labelled row there are no models.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -195,8 +201,13 @@ def learn_languages(labelled: DataFrame, texts: int = LEARNED_TEXTS, seed: int =
         arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
         yield pa.RecordBatch.from_arrays(arrays, ["lang", "gram", "n"])
 
-    shares = {language: min(1.0, texts / size) for language, size in sizes.items()}
-    counted = labelled.sampleBy("lang", shares, seed).mapInArrow(count, "lang string, gram string, n long")
+    # Each text draws a number; the lowest draws of a language are kept back, the next ones learned from.
+    kept_back = {k: min(0.5, max(LEAST_CHECKED / n, texts / n / 10)) if n > 1 else 0.0 for k, n in sizes.items()}
+    learned = {k: kept_back[k] + texts / n for k, n in sizes.items()}
+    below, up_to = (F.create_map(*[F.lit(x) for pair in ends.items() for x in pair])[F.col("lang")] for ends in (kept_back, learned))
+    drawn = labelled.withColumn("draw", F.rand(seed))
+    counted = drawn.where((F.col("draw") >= below) & (F.col("draw") < up_to)).select("text", "lang")
+    counted = counted.mapInArrow(count, "lang string, gram string, n long")
     counts: dict[str, Counter] = {language: Counter() for language in sizes}
     for row in counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).collect():
         counts[row["lang"]][row["gram"]] = row["n"]
@@ -208,17 +219,17 @@ def learn_languages(labelled: DataFrame, texts: int = LEARNED_TEXTS, seed: int =
             columns = [batch.column("lang"), pa.array(list(entropy)), pa.array(size)]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "entropy", "size"])
 
-    checked = labelled.sampleBy("lang", {k: v / 10 for k, v in shares.items()}, seed + 1)
+    checked = drawn.where(F.col("draw") < below).select("text", "lang")
     rows = checked.mapInArrow(measure, "lang string, entropy array<double>, size double").where("size > 0").collect()
-    own, foreign, spread = defaultdict(list), defaultdict(list), [0.0]
+    own, spread = defaultdict(list), [0.0]
     for row in rows:
-        for language, entropy in zip(models.languages, row["entropy"], strict=True):
-            (own if row["lang"] == language else foreign)[language].append((entropy, row["size"]))
-    for found in own.values():
-        values, lengths = np.transpose(found)
-        mean = np.average(values, weights=lengths)
-        spread += [(e - mean) ** 2 * min(n, EVIDENCE) for e, n in found]
-    models.limits = np.array([np.mean([e for e, _ in foreign[k]]) if foreign[k] else np.inf for k in models.languages])
+        # Texts that are more like another language may be labelled wrongly.
+        best = int(np.argmin(row["entropy"]))
+        if models.languages[best] == row["lang"]:
+            own[row["lang"]].append((row["entropy"][best], min(row["size"], EVIDENCE)))
+    means = {language: np.average([e for e, _ in found], weights=[n for _, n in found]) for language, found in own.items()}
+    spread += [(e - means[language]) ** 2 * n for language, found in own.items() for e, n in found]
+    models.limits = np.array([means.get(k, np.inf) for k in models.languages])
     models.spread = float(np.sqrt(np.mean(spread)))
     return models
 

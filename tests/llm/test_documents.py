@@ -234,6 +234,20 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language.keep_identified(nothing).count() == 0
 
 
+def test_texts_in_unlabelled_languages_are_rejected(spark):
+    pick = random.Random(6)
+    # Made-up languages that share letters and some syllables; nothing is labelled "xc".
+    syllables = {"xa": ["ka", "ro", "mi", "tu", "the"], "xb": ["sch", "en", "eu", "ig", "the"], "xc": ["mor", "it", "kes", "un", "the"]}
+    rows = [
+        (n, " ".join("".join(pick.choices(syllables[lang], k=3)) for _ in range(40)), lang)
+        for n, lang in enumerate(["xa", "xb", "xc"] * 60)
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string, true_lang string")
+    docs = table.withColumn("lang", F.expr("nullif(true_lang, 'xc')"))
+    kept = Counter(r.true_lang for r in language.keep_identified(docs).collect())
+    assert kept == {"xa": 60, "xb": 60}
+
+
 def test_licenses_are_found_with_small_changes(spark):
     mit = licenses.TEMPLATES["MIT"].split()
     changed = " ".join([*mit[:50], "truly", *mit[50:90], *mit[92:]])
