@@ -3,12 +3,17 @@
 Templates and documents are cut into words, and runs of three words are
 winnowed: of every few neighbouring runs the one with the smallest hash is a
 fingerprint. Fingerprints that both share point to where a template may begin in
-a document. There, an alignment within a narrow band says how many of the
-template's words follow in order, and from which word to which.
+a document. There, the longest common subsequence says how many of the
+template's words follow in order, and from which word to which. The phrases that
+tell a license from similar ones must be there unchanged.
 """
 
 from __future__ import annotations
 
+import json
+import pkgutil
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,43 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.text import mix, text_slices, word_codes
 
-#: Notices as their licenses ask for them, and short statements in common use.
-TEMPLATES = {
-    "Apache-2.0 statement": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
-        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
-        "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
-        "permissions and limitations under the License."
-    ),
-    "CC-BY-4.0 statement": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0 statement": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0 statement": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0 statement": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
-        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
-        "GNU General Public License for more details. You should have received a copy of the GNU General Public "
-        "License along with this program. If not, see <https://www.gnu.org/licenses/>."
-    ),
-    "MIT statement": "Released under the MIT License.",
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        'substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, '
-        "EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
-        "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, "
-        "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
-        "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
-    ),
-}
+#: Full texts, notices as their licenses ask for them, and short statements in common use.
+KNOWN = json.loads(pkgutil.get_data("ledgerflow.llm", "license_texts.json"))
+TEMPLATES = {name: known["text"] for name, known in KNOWN.items()}
+#: Phrases of a template that tell its license from similar ones: name, variant and version.
+TELLING = {name: known["telling"] for name, known in KNOWN.items()}
 
 #: Words of a fingerprint, and neighbouring runs of which one is kept.
 RUN, WINDOW = 3, 2
@@ -62,7 +35,7 @@ MATCHES = "doc_id long, license string, coverage double, matched_words int, firs
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all rows' words without the punctuation around them, and row offsets."""
     codes, words, offsets = word_codes(column)
-    bare = (word.strip(b".,;:!?()[]<>\"'*#/-") for word in words)
+    bare = (word.strip(b".,;:!?()[]<>\"'`*#/-") for word in words)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64, len(words))[codes], offsets
 
 
@@ -79,33 +52,73 @@ def winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return value[places], places
 
 
-def aligned(template: np.ndarray, words: np.ndarray, start: int, band: int) -> tuple[int, int, int]:
-    """Most template words found in order from about ``start`` on: their number, first and last place.
+def places_of(words: list[int]) -> dict[int, int]:
+    """For each word a number whose bits are set at the word's places."""
+    found: dict[int, int] = {}
+    for place, word in enumerate(words):
+        found[word] = found.get(word, 0) | 1 << place
+    return found
+
+
+def in_order(places: dict[int, int], size: int, words: list[int]) -> tuple[int, int]:
+    """How many of a template's ``size`` words follow in order in ``words``, and the first place where all of them have.
 
-    A template word and a document word can only meet if their places differ
-    from the expected distance by ``band`` at most.
+    The bits still set say which template words the longest common subsequence lacks (Hyyrö's algorithm).
     """
-    width = 2 * band + 1
-    # Cells hold (words matched, -first place, -last place), so that the largest is the best and tightest.
-    above = [(0, 0, 0)] * (width + 1)
-    for i, word in enumerate(template.tolist()):
-        row, left = [], (0, 0, 0)
-        for k in range(width):
-            j = start + i + k - band
-            best = max(above[k + 1], left)
-            if 0 <= j < len(words) and words[j] == word:
-                count, first, _ = above[k]
-                best = max(best, (count + 1, first if count else -j, -j))
-            row.append(best)
-            left = best
-        above = [*row, (0, 0, 0)]
-    count, first, last = max(above)
-    return count, -first, -last
-
-
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
+    everything = (1 << size) - 1
+    lacking, count, last = everything, 0, 0
+    for j, word in enumerate(words):
+        if met := lacking & places.get(word, 0):
+            lacking = ((lacking + met) | (lacking - met)) & everything
+            if size - lacking.bit_count() > count:
+                count, last = count + 1, j
+    return count, last
+
+
+class Template:
+    """A template's words, ready to be found in documents."""
+
+    def __init__(self, words: np.ndarray, telling: list[np.ndarray]):
+        self.words, self.size = words, len(words)
+        self.telling = [phrase.tolist() for phrase in telling]
+        self.counts = Counter(words.tolist())
+        self.places: tuple[dict[int, int], dict[int, int]] | None = None
+
+    def aligned(self, words: np.ndarray, start: int, band: int, least: float) -> tuple[int, int, int] | None:
+        """Number, first and last place of the template's words that follow in order around ``start``.
+
+        None where they are fewer than ``least`` of them or a telling phrase is missing.
+        """
+        begin = max(0, start - band)
+        near = words[begin : max(0, start + self.size + band)].tolist()
+        needed = least * self.size
+        if len(near) < needed or (self.counts & Counter(near)).total() < needed:
+            return None
+        if not self.places:
+            held = self.words.tolist()
+            self.places = places_of(held), places_of(held[::-1])
+        count, last = in_order(self.places[0], self.size, near)
+        if count < needed:
+            return None
+        first = last - in_order(self.places[1], self.size, near[last::-1])[1]
+        found = near[first : last + 1]
+        for phrase in self.telling:
+            if not any(found[j : j + len(phrase)] == phrase for j, word in enumerate(found) if word == phrase[0]):
+                return None
+        return count, begin + first, begin + last
+
+
+def scan_licenses(
+    docs: DataFrame,
+    templates: dict[str, str] | None = None,
+    least: float = 0.8,
+    telling: dict[str, list[str]] | None = None,
+) -> DataFrame:
     """Where documents hold templates: one row per place at which ``least`` of one's words are found.
 
+    A template's phrases in ``telling`` must be among them, each in one piece.
+    Without ``templates``, ``TEMPLATES`` and ``TELLING`` are looked for.
+
     ``coverage`` is the share of the template's words, ``first_word`` and
     ``last_word`` their place among the document's words, counted from 0. Of
     overlapping matches the one with most words stays, of equal ones the best
@@ -113,10 +126,16 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     texts have no rows; rows with the same ``doc_id`` are scanned each; further
     columns are left out.
     """
-    names = list(templates or TEMPLATES)
-    words, ends = word_hashes(pa.array((templates or TEMPLATES).values(), pa.string()))
-    known = [words[a:b] for a, b in zip(ends, ends[1:])]
-    entries = [(int(f), t, int(p)) for t, held in enumerate(known) for f, p in zip(*winnowed(held), strict=True)]
+    if templates is None:
+        templates, telling = TEMPLATES, TELLING
+    names = list(templates)
+
+    def hashed(texts: list[str]) -> list[np.ndarray]:
+        words, ends = word_hashes(pa.array(texts, pa.string()))
+        return [words[a:b] for a, b in zip(ends, ends[1:])]
+
+    known = [Template(words, hashed((telling or {}).get(name, []))) for name, words in zip(names, hashed(list(templates.values())))]
+    entries = [(int(f), t, int(p)) for t, held in enumerate(known) for f, p in zip(*winnowed(held.words), strict=True)]
     index: dict[int, list[tuple[int, int]]] = {}
     for fingerprint, template, place in entries:
         index.setdefault(fingerprint, []).append((template, place))
@@ -130,14 +149,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
                 begins.setdefault(template, []).append(place - inner)
         found = []
         for template, starts in begins.items():
-            size, reached = len(known[template]), None
+            size, reached = known[template].size, None
             band = 2 + size // 10
             for start in sorted(starts):
                 # Hits within a band of each other belong to one alignment.
                 if reached is None or start > reached + band:
                     reached = start
-                    count, first, last = aligned(known[template], held, start, band)
-                    if count >= least * size:
+                    if match := known[template].aligned(held, start, band, least):
+                        count, first, last = match
                         found.append((count, count / size, template, first, last))
         kept = []
         for match in sorted(found, reverse=True):

@@ -256,3 +256,25 @@ def test_licenses_are_found_with_small_changes(spark):
     assert set(found) == {1, 2}
     assert (found[1].license, found[1].first_word, found[1].matched_words) == ("MIT", 2, len(mit) - 2)
     assert (found[2].license, found[2].first_word, found[2].last_word) == ("MIT statement", 0, 4)
+
+
+def licenses_in(spark, texts: list[str]) -> list[set[str]]:
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [{r.license for r in found if r.doc_id == n} for n in range(len(texts))]
+
+
+def test_other_versions_and_variants_are_not_mistaken(spark):
+    notice = licenses.TEMPLATES["GPL-3.0-or-later"]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": set(),
+        "This work is licensed under the GNU General Public License, version 1.": set(),
+        "Licensed under the Apache License, Version 1.1.": set(),
+        "Licensed under the Apache License, Version 1.0.": set(),
+        "Licensed under CC BY 3.0.": set(),
+        "Licensed under CC BY 1.0.": set(),
+        notice.replace("version 3", "version 2"): set(),
+        notice.replace("General", "Affero General"): set(),
+        notice.replace("version 3", "version 1"): set(),
+        notice.replace("hope", "belief"): {"GPL-3.0-or-later"},
+    }
+    assert licenses_in(spark, list(texts)) == list(texts.values())
