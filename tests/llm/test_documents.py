@@ -263,17 +263,24 @@ def licenses_in(spark, texts: list[str]) -> list[set[str]]:
     return [{r.license for r in found if r.doc_id == n} for n in range(len(texts))]
 
 
+def test_every_license_text_is_told_from_the_others(spark):
+    names = list(licenses.TEMPLATES)
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0 text", "CC0-1.0 text", "Unlicense", "GPL-3.0 text"} <= set(names)
+    found = licenses_in(spark, [f"Some words. {licenses.TEMPLATES[name]} And more." for name in names])
+    assert found == [{name} for name in names]
+
+
 def test_other_versions_and_variants_are_not_mistaken(spark):
     notice = licenses.TEMPLATES["GPL-3.0-or-later"]
     texts = {
-        "This work is licensed under the GNU General Public License, version 2.": set(),
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0 statement"},
         "This work is licensed under the GNU General Public License, version 1.": set(),
-        "Licensed under the Apache License, Version 1.1.": set(),
+        "Licensed under the Apache License, Version 1.1.": {"Apache-1.1 statement"},
         "Licensed under the Apache License, Version 1.0.": set(),
-        "Licensed under CC BY 3.0.": set(),
+        "Licensed under CC BY 3.0.": {"CC-BY-3.0 statement"},
         "Licensed under CC BY 1.0.": set(),
-        notice.replace("version 3", "version 2"): set(),
-        notice.replace("General", "Affero General"): set(),
+        notice.replace("version 3", "version 2"): {"GPL-2.0-or-later"},
+        notice.replace("General", "Affero General"): {"AGPL-3.0-or-later"},
         notice.replace("version 3", "version 1"): set(),
         notice.replace("hope", "belief"): {"GPL-3.0-or-later"},
     }
