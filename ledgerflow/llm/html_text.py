@@ -31,6 +31,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that browsers do not show.
 UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg select".split())
+#: Elements that may stand in a head; any other, and text, begins the body.
+IN_HEAD = set("title meta link base basefont bgsound style script noscript noframes template".split())
 #: Elements on lines of their own; those in SPACED have a blank line around them.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr menu".split())
 BLOCK = SPACED | set(
@@ -79,6 +81,8 @@ def parse(page: str) -> Element:
                 return
 
     def start(tag: str, attributes: str = "") -> None:
+        if open_[-1].tag == "head" and tag not in IN_HEAD:
+            open_.pop()
         element = Element(tag, attributes)
         open_[min(len(open_), DEEPEST) - 1].children.append(element)
         if tag not in VOID:
@@ -87,7 +91,10 @@ def parse(page: str) -> Element:
     while match := TOKEN.match(page, position):
         position = match.end()
         if text := match["text"]:
-            open_[min(len(open_), DEEPEST) - 1].children.append(html.unescape(text))
+            text = html.unescape(text)
+            if open_[-1].tag == "head" and SPACE.sub("", text):
+                open_.pop()
+            open_[min(len(open_), DEEPEST) - 1].children.append(text)
         elif tag := match["tag"]:
             tag = tag.lower()
             if match["end"]:

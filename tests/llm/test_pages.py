@@ -16,6 +16,9 @@ from ledgerflow.llm.html_text import extract_text, visible_text
         ("<div hidden>no</div><div style='display: none'>no</div><p>yes<script>if (a<b) {}</script>", "yes"),
         ("<pre>a  b\n  c</pre>", "a  b\n  c"),
         ("1 < 2 <b>bold</b>word <!-- no -->", "1 < 2 boldword"),
+        ("<html><head><title>T</title><h1>A</h1><p>text", "A\n\ntext"),
+        ("<head>\n<meta charset=utf-8><style>b {}</style>\n<noscript><p>no</noscript>\nbare <b>text</b>", "bare text"),
+        ("<head><title>T</title></head><p>text", "text"),
         ("<div>" * 3000 + "deep", "deep"),
         ("", ""),
         ("<p", "<p"),
