@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import A_TO_Z, stored, text_slices
+from ledgerflow.llm.text import A_TO_Z, chosen_by_id, stored, text_slices
 
 #: Address bits the directory can grow to: at most 65,536 buckets.
 MAX_DEPTH = 16
@@ -109,9 +109,16 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key=F.xxhash
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without copies: of equal texts, the row with the largest ``doc_id`` stays."""
-    kept = exact_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without copies: of equal texts, the row with the largest ``doc_id`` stays.
+
+    A row without an id stays if no row with the same text has one, and only one of these.
+    """
+
+    def choose(docs: DataFrame) -> DataFrame:
+        kept = exact_groups(docs).where("kept").select("doc_id").distinct()
+        return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+    return chosen_by_id(docs, choose, SMALLEST + 1)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import stored
+from ledgerflow.llm.text import chosen_by_id, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Groups a source's documents are dealt to by hash, so that no task orders a whole source.
@@ -92,10 +92,17 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix, each as many times as it is taken (a part counts from half on)."""
-    copies = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return docs.join(copies, "doc_id").withColumn("repeat", repeats).select(docs.columns)
+    """The documents of the mix, each as many times as it is taken (a part counts from half on).
+
+    Rows without an id are taken each for itself.
+    """
+
+    def choose(docs: DataFrame) -> DataFrame:
+        copies = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+        return docs.join(copies, "doc_id").withColumn("repeat", repeats).select(docs.columns)
+
+    return chosen_by_id(docs, choose, 1 << 62)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import shingle_sets, stored, text_slices
+from ledgerflow.llm.text import chosen_by_id, shingle_sets, stored, text_slices
 
 #: Hashes that a sketch keeps.
 SKETCH = 128
@@ -245,9 +245,17 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
-    """The documents without near copies: one document of each component stays."""
-    kept = near_groups(docs, **settings).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without near copies: one document of each component stays.
+
+    That is a row without an id only if no row of its component has one.
+    """
+
+    def choose(docs: DataFrame) -> DataFrame:
+        kept = near_groups(docs, **settings).where("kept").select("doc_id").distinct()
+        return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+    # Components keep their smallest id.
+    return chosen_by_id(docs, choose, 1 << 62)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,14 @@ UTF-8 never uses those bytes inside a character, so cutting bytes is safe.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.session import new_work_dir
 
@@ -37,6 +39,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def chosen_by_id(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], first: int) -> DataFrame:
+    """``choose(docs)``, which takes rows by their ``doc_id``; rows without one count as documents of their own.
+
+    They are numbered upwards from ``first`` for the choice and have no id again after it.
+    """
+    missing = F.col("doc_id").isNull()
+    if not docs.where(missing).count():
+        return choose(docs)
+    # Longer than any column's name, so that no column has it.
+    mark = max(docs.columns, key=len) + "_"
+    own = F.lit(first) + F.monotonically_increasing_id()
+    numbered = stored(docs.withColumns({mark: missing, "doc_id": F.coalesce("doc_id", own)}), "numbered")
+    return choose(numbered).withColumn("doc_id", F.when(~F.col(mark), F.col("doc_id"))).select(docs.columns)
+
+
 def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES):
     """Cut record batches so that each holds at most ``limit`` bytes of text, or one row."""
     for batch in batches:

@@ -153,6 +153,16 @@ def test_mix_meets_targets(docs, texts, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_documents_without_an_id_are_kept_like_others(spark):
+    prose = [" ".join(f"{letter}{n}" for n in range(60)) for letter in "abcd"]
+    rows = [(1, prose[0]), (None, prose[0]), (None, prose[1]), (None, prose[1]), (None, prose[2]), (-5, prose[3])]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    left = Counter([(1, prose[0], "s"), (None, prose[1], "s"), (None, prose[2], "s"), (-5, prose[3], "s")])
+    assert Counter(map(tuple, exact_dedup.drop_exact_copies(docs).collect())) == left
+    assert Counter(map(tuple, near_dedup.drop_near_copies(docs).collect())) == left
+    assert Counter(map(tuple, mixing.mixed_documents(docs).collect())) == Counter(map(tuple, docs.collect()))
+
+
 def test_fingerprints_find_differing_parts(docs, texts, nothing):
     order = sorted(texts, reverse=True)
     found = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
