@@ -83,11 +83,14 @@ def distinct_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, l
     return coded.indices.to_numpy(), coded.dictionary.to_pylist()
 
 
-def word_codes(column: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """Words of all rows as numbers of distinct lower-cased (A-Z) words; row offsets into them."""
+def word_codes(column: pa.Array, between: np.ndarray = SPACE) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Words of all rows as numbers of distinct lower-cased (A-Z) words; row offsets into them.
+
+    ``between`` tells for each byte whether it separates words. A word may have several numbers.
+    """
     data, offsets = text_bytes(column)
     data = LOWER[data]
-    space = SPACE[data]
+    space = between[data]
     data[space] = 32
     first = ~space
     first[1:] &= space[:-1]
