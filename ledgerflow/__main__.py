@@ -17,7 +17,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("budgets", "search", "reports", "quality", "statements", "categories", "manual", "exports", "streams")
+PLAN_MODULES = ("budgets", "search", "reports", "quality", "statements", "categories", "manual", "exports", "streams", "downloads")
 
 
 def available_jobs() -> dict:

@@ -19,8 +19,8 @@ AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Typed budget amounts: digits with at most one dot, nothing else.
 BUDGET_AMOUNT_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
-# More digits than any 64-bit amount in accepted text has, zeros included.
-BEYOND_RANGE = 1000
+# One digit more than any 64-bit amount has.
+BEYOND_RANGE = 20
 
 RUPEE = "₹"
 
@@ -44,13 +44,17 @@ def parse_amount(c: Column | str) -> Column:
     int_digits = F.when(int_part.rlike("[0-9]"), int_part).otherwise(F.lit("0"))
     plain = int_digits.try_cast("bigint")
     # With an exponent the dot moves within the digits, so that nothing is rounded on the way.
+    # Digits count from the first that isn't zero: no text is too long to read.
     fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
     exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
-    beyond = F.when(exponent.startswith("-"), -BEYOND_RANGE).otherwise(BEYOND_RANGE)
-    digits = F.concat(F.regexp_replace(int_part, "[+-]", ""), fraction)
-    ahead = F.length(F.regexp_replace(int_part, "[+-]", "")) + F.coalesce(exponent.try_cast("int"), beyond)
-    ahead = F.greatest(F.lit(0), F.least(F.lit(BEYOND_RANGE), ahead))
-    moved = F.when(digits.rlike("[1-9]"), F.rpad(digits, ahead, F.lit("0"))).otherwise(F.lit("0"))
+    beyond = F.when(exponent.startswith("-"), -(1 << 40)).otherwise(1 << 40)
+    whole = F.regexp_replace(int_part, "[+-]", "")
+    digits = F.concat(whole, fraction)
+    leading = F.length(F.regexp_extract(digits, "^(0*)", 1))
+    ahead = F.length(whole) - leading + F.coalesce(exponent.try_cast("bigint"), beyond)
+    ahead = F.greatest(F.lit(0), F.least(F.lit(BEYOND_RANGE), ahead)).cast("int")
+    significant = F.regexp_replace(digits, "^0+", "")
+    moved = F.when(digits.rlike("[1-9]"), F.rpad(significant, ahead, F.lit("0"))).otherwise(F.lit("0"))
     sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     scientific = F.concat(sign, F.when(moved == "", F.lit("0")).otherwise(moved)).try_cast("bigint")
     return F.when(ok & ~has_exp, plain).when(ok & has_exp, scientific)

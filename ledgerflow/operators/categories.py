@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import is_blank_or_null
-from ledgerflow.schemas import LEDGER_COLUMNS
+from ledgerflow.functions.text import WHITESPACE, is_blank_or_null, strip_outer
+from ledgerflow.schemas import ARRIVAL_KEY, LEDGER_COLUMNS
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import distinct_arrivals
 
@@ -210,9 +210,10 @@ def rename_category_rules(rules: DataFrame, ledger: DataFrame, renames: DataFram
     """Move the shared rule of each renamed account to its new name.
 
     Only renames whose old name is among that user's ledger names count.
-    Per old name the lowest edit_seq decides the new name. A name that
-    already has a rule keeps it; several rules moving onto one new name:
-    the lowest edit_seq wins.
+    Per old name the lowest edit_seq decides the new name. All these rules leave
+    their old names at once, then arrive: a rule that stayed at the new name is kept
+    before them, and of several arriving at one name the lowest edit_seq wins.
+    Two names that swap so swap their rules.
     """
     rules_now = current_rules(rules)
     names = ledger.where(F.col("account_name").isNotNull()).select(*ACCOUNT_KEY).distinct()
@@ -227,18 +228,39 @@ def rename_category_rules(rules: DataFrame, ledger: DataFrame, renames: DataFram
         )
         .join(rules_now.withColumnRenamed("account_name", "old_name"), "old_name")
     )
+    staying = rules_now.join(
+        moves.select(F.col("old_name").alias("account_name")), "account_name", "left_anti"
+    )
     arriving = (
-        moves.join(rules_now.select(F.col("account_name").alias("new_name")), "new_name", "left_anti")
+        moves.join(staying.select(F.col("account_name").alias("new_name")), "new_name", "left_anti")
         .groupBy("new_name")
         .agg(F.min_by("category", "edit_seq").alias("category"))
         .withColumnRenamed("new_name", "account_name")
     )
-    staying = rules_now.join(
-        moves.select(F.col("old_name").alias("account_name")), "account_name", "left_anti"
-    )
     return staying.unionByName(arriving)
 
 
+def unify_account_names(ledger: DataFrame) -> DataFrame:
+    """The renames that give each counterparty one spelling in all ledgers.
+
+    Names are spellings of one counterparty when they are equal but for case and
+    white space. The spelling on most rows of all users stays (of equals, the smallest
+    by code point); every user who has another gets a rename, with the rows it concerns.
+    """
+    spelling = F.regexp_replace(strip_outer(F.lower("account_name")), f"[{WHITESPACE}]+", " ")
+    named = distinct_arrivals(ledger.where(F.col("account_name").isNotNull()).select(*ARRIVAL_KEY, "account_name"))
+    per_user = named.groupBy("username", "account_name").agg(F.count("*").alias("ledger_rows"))
+    per_user = checkpointed(per_user.withColumn("__payee", spelling).where(F.col("__payee") != ""))
+    spellings = per_user.groupBy("__payee", "account_name").agg(F.sum("ledger_rows").alias("n"))
+    chosen = spellings.groupBy("__payee").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), F.col("account_name").alias("new_name"))).alias("__chosen")
+    )
+    chosen = checkpointed(chosen.select("__payee", "__chosen.new_name"))
+    return per_user.join(chosen, "__payee").where("account_name != new_name").select(
+        "username", F.col("account_name").alias("old_name"), "new_name", "ledger_rows"
+    )
+
+
 def resolve_rename_chains(ledger: DataFrame, renames: DataFrame) -> DataFrame:
     """Each account's final name after replaying every rename as its own call, in edit order.
 

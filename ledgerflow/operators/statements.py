@@ -29,8 +29,8 @@ from ledgerflow.functions.ids import surrogate_txn_id
 from ledgerflow.operators.categories import current_rules
 from ledgerflow.operators.keyed import with_keys_of
 from ledgerflow.operators.ranking import number_rows
-from ledgerflow.schemas import LEDGER_COLUMNS, STATEMENT_KEY
-from ledgerflow.sources.tables import distinct_statement_rows
+from ledgerflow.schemas import ARRIVAL_KEY, LEDGER_COLUMNS, STATEMENT_KEY
+from ledgerflow.sources.tables import distinct_arrivals, distinct_statement_rows
 from ledgerflow.session import checkpointed
 
 UNCATEGORIZED = "Uncategorized"
@@ -245,3 +245,41 @@ def rule_coverage(lines: DataFrame, rules: DataFrame) -> DataFrame:
         F.count(F.when(F.col("category") != UNCATEGORIZED, 1)).alias("categorized"),
         F.countDistinct(F.when(unmatched, F.col("account_name"))).alias("unmatched_payees"),
     )
+
+
+def reconcile_statements(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each complete statement row with an id of its own, held against the user's ledger rows of that id.
+
+    ``status`` is ``missing`` without such rows, ``matched`` if one has the same date
+    and amounts (a null amount is 0), else ``conflict``: an import skips the row,
+    though the ledger holds something else under its id. Ledger rows are reduced to
+    the statements' ids and counted by content before they are joined, so that an id
+    with many rows on both sides doesn't multiply.
+    """
+    key, content = ["username", "txn_id"], ["txn_date", "debit", "credit"]
+    parsed = drop_incomplete_rows(parse_statement_rows(lines)).where(F.col("extracted_id").isNotNull())
+    rows = checkpointed(parsed.select(*STATEMENT_KEY, F.col("extracted_id").alias("txn_id"), *content))
+    ids = checkpointed(rows.select(*key).distinct())
+    stored = distinct_arrivals(with_keys_of(ledger.select(*ARRIVAL_KEY, "txn_id", *content), ids, key))
+    amounts = [F.coalesce(name, F.lit(0)).alias(f"__{name}") for name in ("debit", "credit")]
+    kinds = checkpointed(
+        stored.groupBy(*key, F.col("txn_date").alias("__date"), *amounts).agg(F.count("*").alias("n"))
+    )
+    totals = checkpointed(kinds.groupBy(*key).agg(F.sum("n").alias("ledger_rows")))
+    same = (
+        F.col("txn_date").eqNullSafe(F.col("__date"))
+        & (F.coalesce("debit", F.lit(0)) == F.col("__debit"))
+        & (F.coalesce("credit", F.lit(0)) == F.col("__credit"))
+    )
+    kinds = kinds.select(F.col("username").alias("__user"), F.col("txn_id").alias("__id"), "__date", "__debit", "__credit")
+    found = rows.join(totals, key, "left").join(
+        kinds, (F.col("username") == F.col("__user")) & (F.col("txn_id") == F.col("__id")) & same, "left"
+    )
+    status = F.when(F.col("ledger_rows").isNull(), "missing").when(F.col("__id").isNotNull(), "matched")
+    return found.select(
+        *STATEMENT_KEY,
+        "txn_id",
+        *content,
+        F.coalesce("ledger_rows", F.lit(0)).alias("ledger_rows"),
+        status.otherwise("conflict").alias("status"),
+    )

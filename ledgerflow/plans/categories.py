@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import categories as ops
-from ledgerflow.plans.common import SQL_DEDUP_LEDGER
+from ledgerflow.plans.common import SQL_DEDUP_LEDGER, SQL_NORMALIZE, SQL_WHITESPACE
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import distinct_arrivals, read_table
 
@@ -63,6 +63,11 @@ def resolve_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.resolve_rename_chains(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "account_renames"))
 
 
+def unify_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renames that give each counterparty one spelling in all ledgers."""
+    return ops.unify_account_names(_t(spark, data_dir, "ledger"))
+
+
 def payee_category_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category most rows give each counterparty across users, against its rule."""
     return ops.payee_category_consensus(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "payee_rules"))
@@ -198,7 +203,8 @@ moves AS (SELECT c.old_name, arg_min(c.new_name, c.edit_seq) AS new_name, min(c.
           FROM counted c GROUP BY 1),
 moved AS (SELECT m.*, r.category FROM moves m JOIN r ON r.account_name = m.old_name),
 arriving AS (SELECT new_name AS account_name, arg_min(category, seq) AS category FROM moved
-             WHERE new_name NOT IN (SELECT account_name FROM r) GROUP BY 1)
+             WHERE new_name NOT IN (SELECT account_name FROM r WHERE account_name NOT IN (SELECT old_name FROM moved))
+             GROUP BY 1)
 SELECT account_name, category FROM r WHERE account_name NOT IN (SELECT old_name FROM moved)
 UNION ALL
 SELECT account_name, category FROM arriving
@@ -243,3 +249,13 @@ SELECT username, account_name, arg_max(current_name, steps) AS final_name,
        CAST(max(steps) AS INTEGER) AS steps
 FROM walk GROUP BY 1, 2
 """
+
+UNIFY_ACCOUNT_NAMES_SQL = f"""
+WITH u AS (SELECT username, account_name, count(*) AS ledger_rows,
+                  regexp_replace({SQL_NORMALIZE.format(c="account_name")}, '[' || {SQL_WHITESPACE} || ']+', ' ', 'g') AS payee
+           FROM {_L} l WHERE account_name IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT payee, account_name, sum(ledger_rows) AS n FROM u WHERE payee <> '' GROUP BY 1, 2),
+c AS (SELECT payee, arg_min(account_name, (-n, account_name)) AS new_name FROM s GROUP BY 1)
+SELECT u.username, u.account_name AS old_name, c.new_name, u.ledger_rows
+FROM u JOIN c ON c.payee = u.payee WHERE u.account_name <> c.new_name
+"""

@@ -128,6 +128,11 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rule_coverage(_lines(spark, data_dir), read_table(spark, data_dir, "payee_rules"))
 
 
+def reconcile_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the bank's transactions the ledger holds, lacks or hides behind an id of something else."""
+    return ops.reconcile_statements(_lines(spark, data_dir), read_table(spark, data_dir, "ledger"))
+
+
 def run_statement_import(
     spark: SparkSession,
     lines: DataFrame,
@@ -347,3 +352,16 @@ SELECT username, source_file, count(*) AS rows,
            AND account_name NOT IN ('Unknown', 'Debit Card', 'Credit Card', '')) AS unmatched_payees
 FROM c GROUP BY 1, 2
 """
+
+RECONCILE_STATEMENTS_SQL = f"""
+WITH c AS (SELECT username, source_file, row_no, extracted_id AS txn_id, txn_date, debit, credit
+           FROM ({_COMPLETE}) x WHERE extracted_id IS NOT NULL),
+m AS (SELECT c.username, c.source_file, c.row_no, count(*) AS n,
+             bool_or(l.txn_date IS NOT DISTINCT FROM c.txn_date AND COALESCE(l.debit, 0) = COALESCE(c.debit, 0)
+                     AND COALESCE(l.credit, 0) = COALESCE(c.credit, 0)) AS same
+      FROM c JOIN (SELECT DISTINCT * FROM ledger) l ON l.username = c.username AND l.txn_id = c.txn_id
+      GROUP BY 1, 2, 3)
+SELECT c.*, COALESCE(m.n, 0) AS ledger_rows,
+       CASE WHEN m.n IS NULL THEN 'missing' WHEN m.same THEN 'matched' ELSE 'conflict' END AS status
+FROM c LEFT JOIN m ON m.username = c.username AND m.source_file = c.source_file AND m.row_no = c.row_no
+"""
