@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import WHITESPACE, is_blank_or_null, strip_outer
+from ledgerflow.operators.keyed import lookup
 from ledgerflow.schemas import ARRIVAL_KEY, LEDGER_COLUMNS
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import distinct_arrivals
@@ -86,13 +87,9 @@ def refused_category_edits(edits: DataFrame) -> DataFrame:
 
 
 def _apply_to_ledger(ledger: DataFrame, decided: DataFrame, only_uncategorized: bool) -> DataFrame:
-    """Set the decided category on matching rows of the deduplicated ledger.
-
-    The decisions are checkpointed, so that adaptive execution can split the
-    join where one account has very many rows.
-    """
+    """Set the decided category on matching rows of the deduplicated ledger."""
     rows = distinct_arrivals(ledger)
-    joined = rows.join(checkpointed(decided.select(*ACCOUNT_KEY, "__new")), ACCOUNT_KEY, "left")
+    joined = rows.join(lookup(decided.select(*ACCOUNT_KEY, "__new"), "account_name"), ACCOUNT_KEY, "left")
     matched = F.col("__new").isNotNull()
     if only_uncategorized:
         matched = matched & (F.col("category") == F.lit(UNCATEGORIZED))
@@ -199,8 +196,7 @@ def rename_accounts(ledger: DataFrame, renames: DataFrame) -> DataFrame:
         .agg(F.min_by("new_name", "edit_seq").alias("__new_name"))
         .withColumnRenamed("old_name", "account_name")
     )
-    # Checkpointed, so that the join of an account with very many rows can be split.
-    rows = distinct_arrivals(ledger).join(checkpointed(mapping), ACCOUNT_KEY, "left")
+    rows = distinct_arrivals(ledger).join(lookup(mapping, "account_name"), ACCOUNT_KEY, "left")
     return rows.withColumn(
         "account_name", F.coalesce(F.col("__new_name"), F.col("account_name"))
     ).select(*LEDGER_COLUMNS)

@@ -1,4 +1,4 @@
-"""Tables reduced to the keys of a batch of new rows."""
+"""Joins by key: small grouped tables, and tables reduced to the keys of a batch of new rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,16 @@ BROADCAST_BYTES = 32 << 20
 KEY_OVERHEAD = 64
 
 
+def lookup(grouped: DataFrame, key: str) -> DataFrame:
+    """A table grouped by ``key`` (text) and perhaps more, to be joined to rows of which many may share a key.
+
+    Spark can split the join of a frequent key only where both sides were shuffled
+    for the join. A grouped table already lies by its keys and would not be; a key
+    that is computed anew makes Spark shuffle this small side once more.
+    """
+    return grouped.withColumn(key, F.concat(key, F.lit("")))
+
+
 def with_keys_of(table: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
     """The rows of ``table`` whose ``columns`` (text) have values that ``wanted`` has.
 

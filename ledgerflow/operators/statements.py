@@ -25,9 +25,9 @@ from ledgerflow.functions.descriptions import (
     extract_account_name,
     extract_txn_id,
 )
-from ledgerflow.functions.ids import surrogate_txn_id
+from ledgerflow.functions.ids import encode_values, surrogate_txn_id
 from ledgerflow.operators.categories import current_rules
-from ledgerflow.operators.keyed import with_keys_of
+from ledgerflow.operators.keyed import lookup, with_keys_of
 from ledgerflow.operators.ranking import number_rows
 from ledgerflow.schemas import ARRIVAL_KEY, LEDGER_COLUMNS, STATEMENT_KEY
 from ledgerflow.sources.tables import distinct_arrivals, distinct_statement_rows
@@ -89,11 +89,15 @@ def assign_surrogate_ids(complete: DataFrame) -> DataFrame:
 
     ``occurrence`` numbers rows of one file with equal user, date,
     description and amounts (null equal to null) by sheet row; the id is a
-    digest of those five values and the occurrence only.
+    digest of those five values and the occurrence only. Rows are numbered by
+    their key and a digest, without their text.
     """
     missing = complete.where(F.col("extracted_id").isNull())
-    numbered = number_rows(missing, ["username", "source_file", *CONTENT_KEY[1:]], ["row_no"], name="occurrence")
-    return numbered.withColumn(
+    content = F.sha2(encode_values(*CONTENT_KEY), 256).alias("__content")
+    keys = number_rows(
+        missing.select(*STATEMENT_KEY, content), ["username", "source_file", "__content"], ["row_no"], name="occurrence"
+    )
+    return missing.join(keys.drop("__content"), STATEMENT_KEY).withColumn(
         "txn_id",
         surrogate_txn_id("username", "txn_date", "description", "debit", "credit", "occurrence"),
     )
@@ -128,15 +132,9 @@ def complete_rows(lines: DataFrame) -> DataFrame:
 
 
 def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Category of each row from the shared rule for its exact counterparty, else Uncategorized.
-
-    The rules are checkpointed, so that adaptive execution can split the join
-    where many rows have the same counterparty.
-    """
-    lookup = checkpointed(current_rules(rules)).select(
-        "account_name", F.col("category").alias("__rule_category")
-    )
-    return rows.join(lookup, "account_name", "left").withColumn(
+    """Category of each row from the shared rule for its exact counterparty, else Uncategorized."""
+    categories = lookup(current_rules(rules), "account_name").withColumnRenamed("category", "__rule_category")
+    return rows.join(categories, "account_name", "left").withColumn(
         "category", F.coalesce(F.col("__rule_category"), F.lit(UNCATEGORIZED))
     ).drop("__rule_category")
 
@@ -149,9 +147,7 @@ def classify_new_ids(rows: DataFrame, ledger: DataFrame, streamed: DataFrame | N
     earlier parts of the same import added: those belong to the file they came
     from, whose further rows are added too.
 
-    The ledger is reduced to the new rows' ids before it is shuffled. Ids are
-    checkpointed, so that adaptive execution can split the join of a very
-    common one.
+    The ledger is reduced to the new rows' ids before it is shuffled.
     """
     key = ["username", "txn_id"]
     ids = checkpointed(rows.groupBy(*key).agg(F.min("source_file").alias("__owner")))
@@ -162,7 +158,7 @@ def classify_new_ids(rows: DataFrame, ledger: DataFrame, streamed: DataFrame | N
         before = before.groupBy(*key).agg(F.min("source_file").alias("__before"))
         per_id = per_id.join(before, key, "left").withColumn("__owner", F.coalesce("__before", "__owner"))
         per_id = per_id.drop("__before")
-    marked = rows.join(checkpointed(per_id), key, "left")
+    marked = rows.join(lookup(per_id, "txn_id"), key, "left")
     status = (
         F.when(F.col("__in_ledger"), F.lit(KNOWN))
         .when(F.col("source_file") == F.col("__owner"), F.lit(ADDED))

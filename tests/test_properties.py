@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import collect
-from ledgerflow.operators import budgets, categories, reports, search, statements
+from ledgerflow.operators import budgets, categories, ranking, reports, search, statements
 from ledgerflow.sources.tables import distinct_arrivals, read_table
 
 AS_OF = dt.date(2025, 6, 15)
@@ -73,11 +73,8 @@ def test_four_overview_rows_per_user(spark, odd_dir):
     assert overview.groupBy("username").agg(F.countDistinct("position").alias("n")).where("n <> 4").count() == 0
 
 
-def test_numbering_partitions_option(spark, odd_dir):
+def test_listing_is_the_same_from_one_or_many_tasks(spark, odd_dir, monkeypatch):
     ledger = read_table(spark, odd_dir, "ledger")
     expected = collect(search.sort_chronological(ledger))
-    spark.conf.set("ledgerflow.numbering.partitions", "5")
-    try:
-        assert collect(search.sort_chronological(ledger)) == expected
-    finally:
-        spark.conf.unset("ledgerflow.numbering.partitions")
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 300)
+    assert collect(search.sort_chronological(ledger)) == expected
