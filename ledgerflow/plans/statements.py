@@ -24,9 +24,8 @@ from ledgerflow.functions.descriptions import (
 from ledgerflow.operators import statements as ops
 from ledgerflow.plans.common import SQL_STRIP, sql_parse_amount
 from ledgerflow.schemas import LEDGER, STATEMENT_KEY
-from ledgerflow.sources import sinks
+from ledgerflow.sources import sinks, workbooks
 from ledgerflow.sources.tables import distinct_statement_rows, matching_paths, read_path, read_table
-from ledgerflow.sources.workbooks import scan_statement_workbooks, statement_lines_from_cells
 from ledgerflow.session import checkpointed
 
 DEFAULT_IMPORT_BATCH = 1
@@ -128,6 +127,11 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rule_coverage(_lines(spark, data_dir), read_table(spark, data_dir, "payee_rules"))
 
 
+def scan_statement_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw cell rows of all uploaded ``.xlsx`` statements, and one error row per unreadable workbook."""
+    return workbooks.decode_workbooks(read_table(spark, data_dir, "statement_workbooks"))
+
+
 def reconcile_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the bank's transactions the ledger holds, lacks or hides behind an id of something else."""
     return ops.reconcile_statements(_lines(spark, data_dir), read_table(spark, data_dir, "ledger"))
@@ -169,12 +173,12 @@ def run_workbook_import(
     Unreadable workbooks are written to ``errors_path`` (when given) with
     their reason and import nothing. Returns the number of rows added.
     """
-    cells = checkpointed(scan_statement_workbooks(spark, workbook_folder))
+    cells = checkpointed(workbooks.scan_statement_workbooks(spark, workbook_folder))
     if errors_path:
         cells.where(F.col("error").isNotNull()).select("username", "source_file", "error").write.mode(
             "errorifexists"
         ).parquet(errors_path)
-    return run_statement_import(spark, statement_lines_from_cells(cells), rules, ledger_path, batch_id)
+    return run_statement_import(spark, workbooks.statement_lines_from_cells(cells), rules, ledger_path, batch_id)
 
 
 # --- SQL statements of the same results, over the tables as views ---------

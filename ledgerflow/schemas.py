@@ -116,6 +116,8 @@ USER_EXPORTS = _struct(
     ("transactions", T.ArrayType(EXPORT_TRANSACTION, True)),
 )
 
+STATEMENT_WORKBOOKS = _struct(("username", S), ("source_file", S), ("content", T.BinaryType()))
+
 TABLES = {
     "ledger": LEDGER,
     "statement_lines": STATEMENT_LINES,
@@ -126,4 +128,5 @@ TABLES = {
     "account_renames": ACCOUNT_RENAMES,
     "budget_inputs": BUDGET_INPUTS,
     "user_exports": USER_EXPORTS,
+    "statement_workbooks": STATEMENT_WORKBOOKS,
 }

@@ -167,25 +167,43 @@ def owner_and_file(path: str) -> tuple[str | None, str]:
     return user, parts[-1]
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cell_rows(user: str | None, name: str, content: bytes) -> pd.DataFrame:
+    try:
+        rows = [(user, name, row_no, *cells, None) for row_no, cells in read_workbook_rows(bytes(content))]
+    except Exception as exc:
+        # Damaged files fail in many ways; each costs its own rows, never the job.
+        rows = [(user, name, None, *([None] * CELL_COLUMNS), f"{type(exc).__name__}: {exc}")]
+    return pd.DataFrame(rows, columns=CELL_ROWS.fieldNames())
+
+
+def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            out = []
-            user, name = owner_and_file(path)
-            try:
-                for row_no, cells in read_workbook_rows(bytes(content)):
-                    out.append((user, name, row_no, *cells, None))
-            except Exception as exc:
-                # Damaged files fail in many ways; each costs its own rows, never the job.
-                out = [(user, name, None, *([None] * CELL_COLUMNS), f"{type(exc).__name__}: {exc}")]
-            yield pd.DataFrame(out, columns=CELL_ROWS.fieldNames())
+            yield _cell_rows(*owner_and_file(path), content)
+
+
+def _decode_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for user, name, content in zip(batch["username"], batch["source_file"], batch["content"]):
+            yield _cell_rows(user, name, content)
 
 
 def decode_workbook_files(files: DataFrame) -> DataFrame:
     """Decode ``path, content`` rows (binary file source, batch or stream) into cell rows."""
     # Ship the decoder by value, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.select("path", "content").mapInPandas(_decode, schema=CELL_ROWS)
+    return files.select("path", "content").mapInPandas(_decode_files, schema=CELL_ROWS)
+
+
+def decode_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Decode a table of uploads (``username, source_file, content``) into cell rows.
+
+    An upload sent twice counts once. Its cells are compared, not its content, so
+    that whole workbooks are never shuffled.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    uploads = workbooks.select("username", "source_file", "content")
+    return uploads.mapInPandas(_decode_rows, schema=CELL_ROWS).distinct()
 
 
 def statement_lines_from_cells(cells: DataFrame) -> DataFrame:

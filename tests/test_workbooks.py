@@ -7,7 +7,7 @@ import os
 import zipfile
 
 from ledgerflow.sources.tables import read_path
-from ledgerflow.sources.workbooks import read_workbook_rows, scan_statement_workbooks
+from ledgerflow.sources.workbooks import decode_workbooks, read_workbook_rows, scan_statement_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RELS_NS = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
@@ -142,3 +142,15 @@ def test_workbook_stream_matches_batch_import(spark, scratch):
     lines = statement_lines_from_cells(scan_statement_workbooks(spark, inbox))
     expected = sorted((r.source_file, r.row_no, r.txn_id) for r in import_statements(lines, rules(spark, []), base, 1).collect())
     assert got == expected and len(got) == 2
+
+
+def test_uploads_from_a_table(spark):
+    good, cut = _statement_workbook(FIRST), _statement_workbook(SECOND)[:200]
+    uploads = [("u1", "a.xlsx", good), ("u1", "a.xlsx", good), ("u2", "a.xlsx", good), ("u1", "b.xlsx", cut), ("u1", "c.xlsx", b"")]
+    table = spark.createDataFrame([(u, f, bytearray(c)) for u, f, c in uploads], "username string, source_file string, content binary")
+    rows = decode_workbooks(table).collect()
+    cells = {(r.username, r.source_file, r.row_no, r.c1) for r in rows if not r.error}
+    assert cells == {(u, "a.xlsx", n, c[0]) for u in ("u1", "u2") for n, c in FIRST}
+    assert sorted((r.source_file, r.row_no) for r in rows if r.error) == [("b.xlsx", None), ("c.xlsx", None)]
+    assert len(rows) == len(cells) + 2
+    assert decode_workbooks(table.where("false")).count() == 0
