@@ -24,6 +24,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
     return [(str(found.getPath()), found.isDirectory()) for found in store.globStatus(path) or []]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """``<data_dir>/<name>.parquet`` (a file or a folder) if present, else the folder ``<data_dir>/<name>``."""
     single = os.path.join(data_dir, f"{name}.parquet")

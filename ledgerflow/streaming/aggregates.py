@@ -5,9 +5,9 @@ age. A retried write repeats a row whole, so rows are de-duplicated on
 their arrival key in the stream's state (RocksDB at scale); no watermark is
 used because old rows must still count. Spending is aggregated per user,
 month and normalised category in update mode, so each micro-batch emits only
-the groups it changed, with their new totals; those go to a changelog table
-(:mod:`changelog`). The budget overview joins each batch's changed groups to
-the budgets table before writing.
+the groups it changed, with their new totals; those replace the earlier ones in
+a table that plain readers can read at any time (:mod:`current`). The budget
+overview joins each batch's changed groups to the budgets table before writing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.text import normalize_category
 from ledgerflow.operators.budgets import BUDGET_KEY, overview_from_spend
 from ledgerflow.schemas import ARRIVAL_KEY, LEDGER
-from ledgerflow.streaming import changelog
+from ledgerflow.streaming.current import CurrentTable
 
 SPEND_SCHEMA = T.StructType(
     [
@@ -79,10 +79,11 @@ def start_monthly_category_spend(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``out_path`` (a changelog of spend totals) current from a ledger stream."""
+    """Keep the spend totals at ``out_path`` current from a ledger stream."""
+    table = CurrentTable(out_path, f"{checkpoint_path}/merged", SPEND_SCHEMA, BUDGET_KEY, "period")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        changelog.write_epoch(batch.select(*SPEND_SCHEMA.fieldNames()), out_path, epoch_id)
+        table.merge(batch, epoch_id)
 
     return _start(spending_totals(ledger_stream), write, checkpoint_path, available_now, processing_time)
 
@@ -95,11 +96,11 @@ def start_budget_overview(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``out_path`` (a changelog of overview rows) current from a ledger stream and budgets."""
+    """Keep the budget overview at ``out_path`` current from a ledger stream and budgets."""
+    table = CurrentTable(out_path, f"{checkpoint_path}/merged", OVERVIEW_SCHEMA, BUDGET_KEY, "period")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        overview = overview_from_spend(batch.select(*SPEND_SCHEMA.fieldNames()), budgets)
-        changelog.write_epoch(overview.select(*OVERVIEW_SCHEMA.fieldNames()), out_path, epoch_id)
+        table.merge(overview_from_spend(batch, budgets), epoch_id)
 
     return _start(spending_totals(ledger_stream), write, checkpoint_path, available_now, processing_time)
 
@@ -119,9 +120,9 @@ def _start(totals, write, checkpoint_path, available_now, processing_time) -> St
 
 def current_spend(spark: SparkSession, out_path: str) -> DataFrame:
     """The current spend totals written by :func:`start_monthly_category_spend`."""
-    return changelog.latest_rows(spark, out_path, SPEND_SCHEMA, BUDGET_KEY)
+    return CurrentTable(out_path, "", SPEND_SCHEMA, BUDGET_KEY, "period").read(spark)
 
 
 def current_overview(spark: SparkSession, out_path: str) -> DataFrame:
     """The current budget overview written by :func:`start_budget_overview`."""
-    return changelog.latest_rows(spark, out_path, OVERVIEW_SCHEMA, BUDGET_KEY)
+    return CurrentTable(out_path, "", OVERVIEW_SCHEMA, BUDGET_KEY, "period").read(spark)

@@ -1,10 +1,8 @@
-"""A table kept current by a stream: each micro-batch writes its changed rows as one epoch.
+"""Rows that a stream adds, one folder per micro-batch.
 
-Micro-batch ``n`` writes the rows it changed to ``<path>/epoch=n``,
+Micro-batch ``n`` writes the rows it adds to ``<path>/epoch=n``,
 replacing that folder if the batch is replayed after a failure, so a replay
-never doubles anything. The current table is the latest row per key across
-epochs. Readers therefore see exactly the committed micro-batches, and the
-work per batch is proportional to what changed, not to the whole table.
+never doubles anything.
 """
 
 from __future__ import annotations
@@ -32,53 +30,3 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType, before: in
     if before is not None:
         rows = rows.where(F.col(EPOCH) < F.lit(before))
     return rows
-
-
-def latest_rows(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    key: list[str],
-    snapshot_path: str | None = None,
-) -> DataFrame:
-    """The current table: for each key, the row of the latest epoch that wrote it.
-
-    With ``snapshot_path`` (written by :func:`compact`), only epochs after
-    the snapshot are read and combined with it.
-    """
-    rows = read_epochs(spark, path, schema)
-    if snapshot_path:
-        full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType(), True)])
-        snapshot = spark.read.schema(full).parquet(snapshot_path)
-        through = snapshot.agg(F.max(EPOCH)).first()[0]
-        if through is not None:
-            rows = rows.where(F.col(EPOCH) > F.lit(through))
-        rows = snapshot.unionByName(rows)
-    values = [c for c in schema.fieldNames() if c not in key]
-    latest = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.col(EPOCH)).alias("__row")
-    )
-    return latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, path: str, schema: T.StructType, key: list[str], snapshot_path: str) -> int | None:
-    """Write the current table as a snapshot at a new location; return the last epoch it includes.
-
-    Readers pass ``snapshot_path`` to :func:`latest_rows` and then read only
-    the epochs written after it, so reading stays proportional to recent
-    changes however long the stream has run. Each row keeps the epoch that
-    wrote it; the epoch folders themselves are left in place.
-    """
-    rows = read_epochs(spark, path, schema)
-    through = rows.agg(F.max(EPOCH)).first()[0]
-    if through is None:
-        return None
-    values = [c for c in schema.fieldNames() if c not in key]
-    latest = (
-        rows.where(F.col(EPOCH) <= F.lit(through))
-        .groupBy(*key)
-        .agg(F.max_by(F.struct(*values, EPOCH), F.col(EPOCH)).alias("__row"))
-        .select(*key, *[F.col(f"__row.{c}").alias(c) for c in [*values, EPOCH]])
-    )
-    latest.write.mode("errorifexists").parquet(snapshot_path)
-    return through

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import time
 
@@ -14,6 +16,7 @@ from ledgerflow.operators import manual as m
 from ledgerflow.operators import statements as s
 from ledgerflow.sources.tables import distinct_statement_rows, read_table
 from ledgerflow.streaming import aggregates, imports
+from ledgerflow.streaming.current import CurrentTable
 
 
 def _write_file(df, path: str) -> None:
@@ -117,21 +120,42 @@ def test_manual_stream_adds_each_entry_once(spark, sf0001, scratch):
     assert rejected == collect(m.rejected_entries(entries))
 
 
-def test_compacted_changelog_reads_the_same(spark, scratch):
-    from pyspark.sql import types as T
-
-    from ledgerflow.streaming import changelog
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    path = f"{scratch}/log"
-    changelog.write_epoch(spark.createDataFrame([("a", 1), ("b", 2)], schema), path, 0)
-    changelog.write_epoch(spark.createDataFrame([("a", 5)], schema), path, 1)
-    assert changelog.compact(spark, path, schema, ["k"], f"{scratch}/snap") == 1
-    changelog.write_epoch(spark.createDataFrame([("b", 7), ("c", 3)], schema), path, 2)
-    with_snapshot = changelog.latest_rows(spark, path, schema, ["k"], f"{scratch}/snap")
-    assert collect(with_snapshot) == collect(changelog.latest_rows(spark, path, schema, ["k"]))
-    assert collect(with_snapshot) == [("a", 5), ("b", 7), ("c", 3)]
-
+def test_plain_readers_see_the_batch_result_after_every_micro_batch(spark, sf0001, scratch):
+    ledger = read_table(spark, sf0001, "ledger")
+    source, out, ck = f"{scratch}/source", f"{scratch}/spend", f"{scratch}/ck"
+    files = _split_into_files(ledger, f"{scratch}/files", 3, "txn_id")
+    os.makedirs(source)
+    for n, path in enumerate(files, 1):
+        os.rename(path, f"{source}/{n}.parquet")
+        aggregates.start_monthly_category_spend(aggregates.read_ledger_stream(spark, source), out, ck).awaitTermination()
+        arrived = spark.read.schema(ledger.schema).parquet(source)
+        plain = spark.read.parquet(out).select("username", "period", "category", "spent")
+        assert collect(plain) == collect(b.monthly_category_spend(arrived))
+
+
+def test_a_repeated_micro_batch_completes_its_replacement(spark, scratch):
+    schema = aggregates.SPEND_SCHEMA
+
+    def rows(*spent):
+        return spark.createDataFrame([(u, dt.date(2024, m, 1), "food", n) for u, m, n in spent], schema)
+
+    def held(table):
+        return sorted((r.username, r.period.month, r.spent) for r in table.read(spark).collect())
+
+    def opened():
+        return CurrentTable(f"{scratch}/table", f"{scratch}/work", schema, ["username", "period", "category"], "period")
+
+    table = opened()
+    table.merge(rows(("a", 1, 5), ("b", 1, 6), ("b", 2, 7)), 0)
+    untouched = glob.glob(f"{scratch}/table/period=2024-02-01/*.parquet")
+    table.merge(rows(("a", 1, 8)), 1)
+    assert held(table) == [("a", 1, 8), ("b", 1, 6), ("b", 2, 7)]
+    assert glob.glob(f"{scratch}/table/period=2024-02-01/*.parquet") == untouched
+    # As if the process had ended while January was being replaced.
+    for path in glob.glob(f"{scratch}/table/period=2024-01-01/*.parquet"):
+        os.remove(path)
+    opened().merge(rows(("a", 1, 8)), 1)
+    assert held(table) == [("a", 1, 8), ("b", 1, 6), ("b", 2, 7)]
 
 def test_a_statement_in_several_parts_is_imported_whole(spark, scratch):
     # Lines made up for the test: repeated ids, lines without an id, one sent twice, and ids the ledger has.
