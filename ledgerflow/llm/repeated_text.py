@@ -228,5 +228,6 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """What a folder's ``documents`` keep without their repeated strings of 400 bytes."""
-    return without_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+    """What a folder's ``documents`` keep without their repeated strings of 400 bytes; ``kept_text`` is it as valid text."""
+    found = without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
