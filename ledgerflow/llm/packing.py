@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.text import text_slices
-from ledgerflow.llm.tokens import word_tokenizer
+from ledgerflow.llm.tokens import WordTokenizer
 
 #: Examples that a task holds at once to choose from.
 POOL = 512
@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limits=(40
     longest = min(limits[0], limits[2])
 
     def pack(batches):
-        tokenizer, pool = word_tokenizer(tokenizer_path), Sequences(limits, cut=True)
+        tokenizer, pool = WordTokenizer(tokenizer_path), Sequences(limits, cut=True)
         sequence, rows = first_sequence_id(), []
 
         def close(chosen):

@@ -27,16 +27,25 @@ SLICE_BYTES = 4 << 20
 
 A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: Spark's setting that removes shuffle files as soon as the query that wrote them ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     Later stages start from the written files, so a lost executor costs no
-    recomputation of what came before.
+    recomputation of what came before, and what was shuffled for the table can go
+    once it is written.
     """
-    path = os.path.join(new_work_dir(df.sparkSession, purpose), "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = os.path.join(new_work_dir(spark, purpose), "table"), spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def chosen_by_id(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], first: int) -> DataFrame:
@@ -55,7 +64,10 @@ def chosen_by_id(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], firs
 
 
 def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES):
-    """Cut record batches so that each holds at most ``limit`` bytes of text, or one row."""
+    """Cut record batches so that each holds at most ``limit`` bytes of text, or one row.
+
+    Python workers outlive their tasks, so memory that Arrow holds in reserve is given back at the end.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -64,6 +76,7 @@ def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES):
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

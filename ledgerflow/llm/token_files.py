@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import text_slices
-from ledgerflow.llm.tokens import word_tokenizer
+from ledgerflow.llm.tokens import WordTokenizer
 from ledgerflow.session import new_work_dir
 
 FILE_OPTIONS = {
@@ -42,7 +42,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encode(batches):
-        tokenizer, before = word_tokenizer(tokenizer_path), 0
+        tokenizer, before = WordTokenizer(tokenizer_path), 0
         for batch in text_slices(batches):
             ids, offsets = tokenizer.encode(batch.column("text"), end_id)
             columns = [

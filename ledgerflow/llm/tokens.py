@@ -9,7 +9,6 @@ order: the ids are those of encoding every whole text.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,15 @@ STOP = np.isin(np.arange(256), list(b".,;:!?"))
 PLAIN = re.compile(rb" *((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+) *")
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {b: b if b in _SHOWN else 256 + sum(x not in _SHOWN for x in range(b)) for b in range(256)}
-#: Pieces whose ids a Python worker remembers between batches.
-REMEMBERED = 400_000
+#: Pieces whose ids a task remembers between batches.
+REMEMBERED = 100_000
 
 
 class WordTokenizer:
-    """Encodes Arrow text columns with a tokenizer that treats white-space-separated words alone."""
+    """Encodes Arrow text columns with a tokenizer that treats white-space-separated words alone.
+
+    A task makes its own, so that its memory goes when the task ends.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -92,8 +94,3 @@ class WordTokenizer:
         row_ends = ends[rows[1:] + np.arange(len(rows) - 1)]
         return np.append(self.ids, np.uint32(end_id))[at], np.concatenate([[0], row_ends])
 
-
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, loaded once in each Python worker."""
-    return WordTokenizer(path)
