@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import chosen_by_id, shingle_sets, stored, text_slices
+from ledgerflow.operators.keyed import with_keys_of
 
 #: Hashes that a sketch keeps.
 SKETCH = 128
@@ -92,9 +93,15 @@ def similar_sizes(a, b, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def of_pairs(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``doc_id`` is in one of the stored pairs (a, b)."""
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    return with_keys_of(table, paired, ["doc_id"])
+
+
 def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose union's sketch does not rule them out."""
-    sketch = sets.select("doc_id", "sketch")
+    sketch = of_pairs(sets.select("doc_id", "sketch"), pairs)
     both = (
         pairs.join(sketch.toDF("a", "sketch_a"), "a")
         .join(sketch.toDF("b", "sketch_b"), "b")
@@ -109,18 +116,17 @@ def compared(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> Dat
     """Pairs (a, b) by their full shingle sets, of ``n_a`` and ``n_b`` shingles.
 
     ``alike`` tells whether they are similar, ``changed`` how many shingles only
-    one has. Where ``a`` has several partners, ``changes`` holds the first of
-    these, those of ``b`` before those of ``a``: as many as a text similar to
-    ``b`` can lack, and one more.
+    one has. Where ``a`` has several partners, ``changes`` holds these.
 
-    The text of ``a`` travels once for every few hundred partners, to wherever
-    they are compared; a task holds one such set at a time.
+    Only paired documents are read on. The text of ``a`` travels once for every few
+    hundred partners, to wherever they are compared; a task holds one such set at a time.
     """
+    docs = of_pairs(docs.select("doc_id", "text"), pairs)
     many = pairs.groupBy("a").agg(F.count("*").alias("partners"))
     parts = F.ceil(F.col("partners") / COMPARED)
     dealt = pairs.join(many, "a").select("a", F.pmod(F.xxhash64("b"), parts).alias("part"), F.col("b").alias("doc_id"), "partners")
     heads = many.select("a", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.col("a").alias("doc_id"), "partners")
-    texts = dealt.unionByName(heads).join(docs.select("doc_id", "text"), "doc_id")
+    texts = dealt.unionByName(heads).join(docs, "doc_id")
     texts = texts.withColumn("other", F.col("a") != F.col("doc_id"))
     schema = "a long, b long, n_a long, n_b long, alike boolean, changed long, changes array<long>"
     arrow = [pa.int64()] * 4 + [pa.bool_(), pa.int64(), pa.list_(pa.int64())]
@@ -138,8 +144,7 @@ def compared(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> Dat
                     added = np.setdiff1d(held, head, assume_unique=True)
                     lost = np.setdiff1d(head, held, assume_unique=True)
                     changed, both = len(added) + len(lost), len(head) + len(held)
-                    first = (100 - percent) * len(held) // percent + 1 if partners > 1 else 0
-                    changes = np.concatenate([added, lost])[:first].view(np.int64)
+                    changes = np.concatenate([added, lost] if partners > 1 else [added[:0]]).view(np.int64)
                     alike = (100 + percent) * changed <= (100 - percent) * both
                     found.append((a, doc_id, len(head), len(held), alike, changed, changes))
             columns = zip(*found, strict=True) if found else [[]] * len(names)
@@ -178,24 +183,49 @@ def with_components(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return pairs
 
 
+def placed_changes(members: DataFrame, percent: int) -> DataFrame:
+    """The changes that members have in common with others of their hub, each member's rarest first.
+
+    ``at`` is a change's place in that order, those of one member alone included.
+    Of each member come as many as a text similar to it can lack, and one more.
+    """
+    known = members.select("a", "b", "n_a", "n_b", "component_a", "component_b", "changed")
+    changes = members.select("a", "b", F.explode("changes").alias("change"))
+    common = changes.groupBy("a", "change").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = changes.join(common, ["a", "change"]).groupBy("a", "b").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "change"))).alias("common")
+    )
+    placed = known.join(ranked, ["a", "b"]).select(*known.columns, F.size("common").alias("n"), F.posexplode("common"))
+    placed = placed.withColumns({"at": F.col("changed") - F.col("n") + F.col("pos"), "change": F.col("col.change")})
+    return placed.where(f"at * {percent} <= {100 - percent} * n_b").drop("n", "pos", "col")
+
+
 def sharing_changes(members: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that can be similar among the documents compared with one hub.
 
     Texts that are similar to each other, one of them not to their hub, differ
-    from the hub in part in the same shingles. Copies changed each in its own way
-    share hardly any of their first changes, so no pairs arise from them. Where
-    the first shared change stands bounds how many shingles the two can share.
+    from the hub in part in the same shingles, so that one of the rarest of each is
+    among them. Passages that many documents quote are not rare, and copies changed
+    each in its own way share hardly any of their rarest changes: no pairs arise from
+    them. Where the first shared change stands bounds how many shingles two texts
+    can share.
+
+    Components that changed the same shingle are paired first, then their
+    documents: those of one component never meet, however many they are.
     """
-    place = ["a", "b", "n_a", "n_b", "component_b", "changed", F.posexplode("changes").alias("at", "change")]
-    apart = members.where("component_a != component_b")
-    x = apart.select(*place).alias("x")
-    y = members.join(apart.select("a").distinct(), "a", "left_semi").select(*place)
+    hubs = members.where("component_a != component_b").select("a").distinct()
+    placed = stored(placed_changes(members.join(hubs, "a", "left_semi"), percent), "changes")
+    x = placed.where("component_a != component_b")
     # x differs from the hub by more than similar texts do, which leaves y the first half of its changes.
-    y = y.where(f"2 * at * {100 + percent} < changed * {100 + percent} + {100 - percent} * (n_b - n_a)").alias("y")
+    y = placed.where(f"2 * at * {100 + percent} < changed * {100 + percent} + {100 - percent} * (n_b - n_a)")
+    changed_by = ["a", "change", "component_b"]
+    others = y.select(F.col("a"), F.col("change"), F.col("component_b").alias("other")).distinct()
+    across = x.select(*changed_by).distinct().join(others, ["a", "change"]).where("component_b != other")
+    x, y = x.join(across, changed_by).alias("x"), y.alias("y")
     differing = f"{100 - percent} * (x.n_b + y.n_b)"
     more = f"{100 + percent} * (x.changed - y.changed)"
     return (
-        x.join(y, F.expr("x.a = y.a AND x.change = y.change AND x.component_b != y.component_b"))
+        x.join(y, F.expr("x.a = y.a AND x.change = y.change AND x.other = y.component_b"))
         .where(f"2 * x.at * {100 + percent} <= {differing} + {more} AND 2 * y.at * {100 + percent} <= {differing} - {more}")
         .where(similar_sizes(F.col("x.n_b"), F.col("y.n_b"), percent))
         .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
@@ -217,6 +247,7 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     classes = stored(classes.select("digest", F.col("first.doc_id").alias("class_id"), "first.row"), "shingle-classes")
     sets = sketched.join(classes.select("row"), "row", "left_semi").select("doc_id", "n_shingles", "sketch")
+    sets = stored(sets, "sets")
 
     lists = inverted_lists(sets, percent).where("doc_id != hub")
     pairs = lists.groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b")).agg(
@@ -232,7 +263,8 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
 
     # Whatever is not in its hub's component may still be similar to others compared with that hub.
     members = with_components(members.where("size(changes) > 0"), found)
-    rest = stored(estimated(sharing_changes(members, percent), sets, percent), "pairs")
+    rest = stored(sharing_changes(members, percent), "sharing-changes")
+    rest = stored(estimated(rest, sets, percent), "pairs")
     if not rest.isEmpty():
         found = components(links.union(compared(rest, docs, percent, width).where("alike").select("a", "b")))
 

@@ -109,6 +109,21 @@ def test_near_groups(docs, texts, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_families_that_quote_one_passage_are_not_paired(spark, monkeypatch):
+    pick, pairs = random.Random(4), []
+    passage, *own = ([f"{pick.getrandbits(30):x}" for _ in range(n)] for n in (80, 60, 60))
+    rows = []
+    for n in range(300):
+        words = own[n % 2] + passage
+        words[pick.randrange(60)] = f"edit{n}"
+        rows.append((n, " ".join(words)))
+    sharing = near_dedup.sharing_changes
+    monkeypatch.setattr(near_dedup, "sharing_changes", lambda *args: pairs.append(sharing(*args)) or pairs[-1])
+    found = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(n, n % 2) for n in range(300)}
+    assert pairs[0].count() < 300
+
+
 def test_near_groups_of_nothing(nothing):
     assert near_dedup.near_groups(nothing).count() == 0
 
