@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 << 20
 # What a key takes in memory besides its text.
 KEY_OVERHEAD = 64
+# Bits of the filter that stands for more keys than that: 32 MB.
+FILTER_BITS = 1 << 28
+# Bits that Spark's bitmap functions put in one bitmap.
+BITMAP_BITS = 1 << 15
 
 
 def lookup(grouped: DataFrame, key: str) -> DataFrame:
@@ -21,13 +25,30 @@ def lookup(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn(key, F.concat(key, F.lit("")))
 
 
+def that_may_match(table: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """``table`` without most of the rows whose ``columns`` have no values that ``keys`` has.
+
+    Each key sets the bit of its hash, so the filter sent to every task never exceeds
+    ``FILTER_BITS``. Of 50 million keys, it lets about a sixth of the other rows pass.
+    """
+    bit = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    place, bitmap = (bit % BITMAP_BITS).cast("int"), F.floor(bit / BITMAP_BITS)
+    held = keys.groupBy(bitmap.alias("__bitmap")).agg(F.bitmap_construct_agg(place).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    rows = table.withColumn("__bitmap", bitmap).join(F.broadcast(held), "__bitmap")
+    return rows.where(F.call_function("getbit", byte, place % 8) == 1).select(table.columns)
+
+
 def with_keys_of(table: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows of ``table`` whose ``columns`` (text) have values that ``wanted`` has.
+    """The rows of ``table`` whose ``columns`` have values that ``wanted`` has.
 
     ``wanted`` should be stored and hold each key once: its size is measured
-    here. A few keys reduce the table where it is read, before any shuffle.
+    here. A few keys reduce the table where it is read, before any shuffle; of
+    more keys a filter does, and the rows it lets pass are shuffled to the keys.
     """
     keys = wanted.select(*columns)
     text = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in columns)
     size = keys.agg(F.sum(text + F.lit(KEY_OVERHEAD))).first()[0] or 0
-    return table.join(F.broadcast(keys) if size <= BROADCAST_BYTES else keys, columns, "left_semi")
+    if size <= BROADCAST_BYTES:
+        return table.join(F.broadcast(keys), columns, "left_semi")
+    return that_may_match(table, keys, columns).join(keys, columns, "left_semi")

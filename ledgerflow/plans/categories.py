@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import categories as ops
+from ledgerflow.operators import replay
 from ledgerflow.plans.common import SQL_DEDUP_LEDGER, SQL_NORMALIZE, SQL_WHITESPACE
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import distinct_arrivals, read_table
@@ -73,6 +74,25 @@ def payee_category_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.payee_category_consensus(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "payee_rules"))
 
 
+def replay_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ledger after all category edits and renames, each made in its turn."""
+    names = ("ledger", "payee_rules", "category_edits", "account_renames")
+    return replay.replay_edit_log(*(_t(spark, data_dir, name) for name in names))[0]
+
+
+def write_replayed_edits(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Replay category edits and renames and write the new ledger, rules and refused steps under ``out_dir``."""
+    edits, renames = _t(spark, data_dir, "category_edits"), _t(spark, data_dir, "account_renames")
+    ledger, rules = replay.replay_edit_log(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "payee_rules"), edits, renames)
+    names = ("ledger", "payee_rules", "refused_edits", "refused_renames")
+    paths = {name: f"{out_dir}/{name}" for name in names}
+    sinks.write_ledger(ledger, paths["ledger"])
+    sinks.write_table(rules, paths["payee_rules"])
+    sinks.write_table(ops.refused_category_edits(edits), paths["refused_edits"])
+    sinks.write_table(ops.refused_renames(renames), paths["refused_renames"])
+    return paths
+
+
 def write_category_edits(
     spark: SparkSession, data_dir: str, out_dir: str, force: bool = False
 ) -> dict[str, str]:
@@ -89,12 +109,8 @@ def write_category_edits(
         new_ledger = ops.recategorize_accounts(ledger, edits)
     else:
         new_ledger = ops.categorize_accounts(ledger, edits)
-    changed_users = (
-        new_ledger.select("username", "batch_id", "source_file", "row_no", "category")
-        .exceptAll(distinct_arrivals(ledger.select("username", "batch_id", "source_file", "row_no", "category")))
-        .select("username")
-        .distinct()
-    )
+    # An edit that writes a rule is one that reaches rows of its user.
+    changed_users = ops.rule_writing_edits(ledger, edits, force).select("username").distinct()
     paths = {
         "ledger": f"{out_dir}/ledger",
         "rules": f"{out_dir}/payee_rules",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators import double_entries
 from ledgerflow.operators import quality as ops
 from ledgerflow.plans.common import SQL_DEDUP_LEDGER
 from ledgerflow.sources.tables import read_table
@@ -34,6 +35,11 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_spend_quantiles(read_table(spark, data_dir, "ledger"))
 
 
+def find_double_entries(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+    """Hand-entered transactions and the imported rows that repeat them."""
+    return double_entries.find_double_entries(read_table(spark, data_dir, "ledger"), days)
+
+
 _L = f"({SQL_DEDUP_LEDGER})"
 
 CASH_FLOW_BY_MONTH_SQL = f"""
