@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.llm.text import text_slices
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text><|[^<]+)",
-    re.DOTALL,
+TOKEN = (
+    r"<!--.*?(?:-->|\Z)|<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>{attributes}*+)>|<(?![a-zA-Z]|/[a-zA-Z])[!?/][^>]*>|(?P<text><|[^<]+)"
 )
+QUOTED = re.compile(TOKEN.format(attributes=r"(?:[^>\"']|\"[^\"]*\"|'[^']*')"), re.DOTALL)
+#: For the rest of a page in which a quote is never closed: any ">" ends a tag.
+UNQUOTED = re.compile(TOKEN.format(attributes="[^>]"), re.DOTALL)
+TAG_START = re.compile("</?[a-zA-Z]")
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 #: Elements without content.
@@ -30,14 +35,14 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements whose content is text up to their end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that browsers do not show.
-UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg select".split())
+UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas defs metadata desc".split())
 #: Elements that may stand in a head; any other, and text, begins the body.
 IN_HEAD = set("title meta link base basefont bgsound style script noscript noframes template".split())
 #: Elements on lines of their own; those in SPACED have a blank line around them.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr menu".split())
 BLOCK = SPACED | set(
     "html body div article section nav header footer main aside address form li dt dd tr caption details summary "
-    "figcaption legend center dialog hgroup search thead tbody tfoot".split()
+    "figcaption legend center dialog hgroup search thead tbody tfoot option optgroup svg text".split()
 )
 #: The open elements that a start tag ends, and the elements that keep it from looking further out.
 ENDED_BY_START = {
@@ -50,31 +55,53 @@ ENDED_BY_START = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, {"table"})),
     "option": ({"option"}, {"select"}),
 }
+#: Columns and rows that a cell can span, as in browsers.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 #: Deeper elements become children of the element at this depth, as in browsers.
 DEEPEST = 200
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "start", "children")
+    """A tag with its content. ``visible`` is None where it is that of the element around it."""
+
+    __slots__ = ("tag", "hidden", "visible", "start", "columns", "rows", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.children, self.start = tag, [], 1
-        self.hidden = tag in UNSEEN
+        self.tag, self.children, self.start, self.columns, self.rows = tag, [], 1, 1, 1
+        self.hidden, self.visible = tag in UNSEEN, None
         if attributes and not attributes.isspace():
             found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-            self.hidden |= "hidden" in found or bool(HIDING_STYLE.search(found.get("style", "")))
-            if tag == "ol" and found.get("start", "").lstrip("-").isdecimal():
-                self.start = int(found["start"])
+            style = found.get("style", "")
+            self.hidden |= "hidden" in found or bool(NO_DISPLAY.search(style))
+            if stated := VISIBILITY.findall(style):
+                self.visible = stated[-1].lower() == "visible"
+            if tag == "ol":
+                self.start = number(found.get("start", ""), 1)
+            elif tag in ("td", "th"):
+                self.columns = min(max(number(found.get("colspan", ""), 1), 1), MOST_COLUMNS)
+                self.rows = min(number(found.get("rowspan", ""), 1) or MOST_ROWS, MOST_ROWS)
+
+
+def number(text: str, otherwise: int) -> int:
+    """A short whole number; browsers pass over other text."""
+    return int(text) if re.fullmatch(r"\s*-?[0-9]{1,9}\s*", text) else otherwise
 
 
 def parse(page: str) -> Element:
-    """The tree of a page; any text gives one, and elements left open end with their parents."""
+    """The tree of a page; any text gives one, and elements left open end with their parents.
+
+    Each character is looked at a few times at most, whatever is left unclosed.
+    """
     root = Element("html")
-    open_, position = [root], 0
+    open_, position, token = [root], 0, QUOTED
+    kinds, last = Counter(), page.rfind(">")
 
     def close(tags: set[str], within: set[str]) -> None:
+        if not any(kinds[tag] for tag in tags):
+            return
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth].tag in tags:
+                kinds.subtract(element.tag for element in open_[depth:])
                 del open_[depth:]
                 return
             if open_[depth].tag in within:
@@ -82,19 +109,26 @@ def parse(page: str) -> Element:
 
     def start(tag: str, attributes: str = "") -> None:
         if open_[-1].tag == "head" and tag not in IN_HEAD:
-            open_.pop()
+            close({"head"}, set())
         element = Element(tag, attributes)
         open_[min(len(open_), DEEPEST) - 1].children.append(element)
         if tag not in VOID:
             open_.append(element)
-
-    while match := TOKEN.match(page, position):
+            kinds[tag] += 1
+
+    def add(text: str) -> None:
+        text = html.unescape(text)
+        if open_[-1].tag == "head" and SPACE.sub("", text):
+            close({"head"}, set())
+        open_[min(len(open_), DEEPEST) - 1].children.append(text)
+
+    while position <= last and (match := token.match(page, position)):
+        if match["text"] == "<" and token is QUOTED and TAG_START.match(page, position):
+            token = UNQUOTED
+            continue
         position = match.end()
         if text := match["text"]:
-            text = html.unescape(text)
-            if open_[-1].tag == "head" and SPACE.sub("", text):
-                open_.pop()
-            open_[min(len(open_), DEEPEST) - 1].children.append(text)
+            add(text)
         elif tag := match["tag"]:
             tag = tag.lower()
             if match["end"]:
@@ -113,16 +147,21 @@ def parse(page: str) -> Element:
                 start("tr")
             start(tag, match["attrs"])
             if tag in RAW:
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>|\Z", re.IGNORECASE).search(page, position)
-                open_.pop().children.append(html.unescape(page[position : end.start()]))
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)|\Z", re.IGNORECASE).search(page, position)
+                open_[-1].children.append(html.unescape(page[position : end.start()]))
+                close({tag}, set())
                 position = end.end()
+    # No tag ends here any more, but a comment may begin.
+    if rest := page[position:].partition("<!--")[0]:
+        add(rest)
     return root
 
 
 class Layout:
     """Lines of text, built from words and breaks."""
 
-    def __init__(self):
+    def __init__(self, visible: bool = True):
+        self.visible = visible
         self.lines: list[str] = []
         self.line, self.indent, self.mark, self.gap = "", "", "", False
 
@@ -142,6 +181,13 @@ class Layout:
         self.mark, self.gap = "", False
 
     def element(self, element: Element, preformatted: bool = False) -> None:
+        outer = self.visible
+        if element.visible is not None:
+            self.visible = element.visible
+        self.content(element, preformatted)
+        self.visible = outer
+
+    def content(self, element: Element, preformatted: bool) -> None:
         tag, number = element.tag, element.start
         if tag == "br":
             self.end_line()
@@ -154,6 +200,8 @@ class Layout:
         elif tag != "hr":
             for child in element.children:
                 if isinstance(child, str):
+                    if not self.visible:
+                        continue
                     if preformatted or tag == "pre":
                         *whole, self.line = (self.line + child).split("\n")
                         for line in whole:
@@ -180,30 +228,63 @@ class Layout:
         self.mark, self.indent = "", outer
 
     def table(self, element: Element) -> None:
-        """Rows on lines, cells padded to the width of their column, captions above."""
+        """Rows on lines, cells below each other in their columns, captions above."""
         rows = []
         for child in element.children:
             grouped = not isinstance(child, str) and not child.hidden and child.tag in ("thead", "tbody", "tfoot")
-            rows += [row for row in map(cells, child.children if grouped else [child]) if row]
-        widths = [max(len(row[n]) for row in rows if len(row) > n) for n in range(max(map(len, rows), default=0))]
+            around = self.visible if not grouped or child.visible is None else child.visible
+            rows += [row for part in (child.children if grouped else [child]) if (row := cells(part, around))]
+        columns = max(map(len, rows), default=0)
+        placed, below = [], {}
         for row in rows:
-            self.add("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
-
-
-def cell_text(content: Element | str) -> str:
-    inner = Layout()
-    inner.words(content) if isinstance(content, str) else inner.element(content)
+            taken, column, line = set(below), 0, []
+            # Rows that cells above still reach into, by column.
+            below = {place: left - 1 for place, left in below.items() if left > 1}
+            for text, wide, high in row:
+                while column in taken:
+                    column += 1
+                wide = min(wide, columns)
+                line.append((wide, column, text))
+                if high > 1:
+                    below |= dict.fromkeys(range(column, column + wide), high - 1)
+                column += wide
+            placed.append(line)
+        # Narrow cells set the widths; one across several columns widens its last one if it must.
+        widths = Counter()
+        for wide, column, text in sorted(cell for line in placed for cell in line):
+            room = sum(widths[place] + 2 for place in range(column, column + wide)) - 2
+            widths[column + wide - 1] += max(0, len(text) - room)
+        starts = [0]
+        for place in range(max(widths, default=0)):
+            starts.append(starts[-1] + widths[place] + 2)
+        for line in placed:
+            written = ""
+            for _, column, text in line:
+                written = written.ljust(starts[column]) + text
+            if written.strip():
+                self.add(written.rstrip())
+
+
+def cell_text(content: Element | str, visible: bool) -> str:
+    inner = Layout(visible)
+    if isinstance(content, Element):
+        inner.element(content)
+    elif visible:
+        inner.words(content)
     inner.end_line()
     return " ".join(line.strip() for line in inner.lines if line)
 
 
-def cells(row: Element | str) -> list[str]:
-    """The cells of a table row; anything else in a table is a row of one cell."""
-    if isinstance(row, str) or row.hidden:
-        return [cell_text(row)] if isinstance(row, str) and row.strip() else []
-    if row.tag != "tr":
-        return [text] if (text := cell_text(row)) else []
-    return [cell_text(cell) for cell in row.children if not (cell.isspace() if isinstance(cell, str) else cell.hidden)]
+def cells(row: Element | str, visible: bool) -> list[tuple[str, int, int]]:
+    """The cells of a table row, with the columns and rows they span; anything else in a table is a row of one cell."""
+    if isinstance(row, str) or row.tag != "tr":
+        text = "" if isinstance(row, Element) and row.hidden else cell_text(row, visible)
+        return [(text, 1, 1)] if text else []
+    if row.hidden:
+        return []
+    visible = visible if row.visible is None else row.visible
+    shown = (cell for cell in row.children if not (cell.isspace() if isinstance(cell, str) else cell.hidden))
+    return [(cell_text(cell, visible), *((1, 1) if isinstance(cell, str) else (cell.columns, cell.rows))) for cell in shown]
 
 
 def visible_text(page: str) -> str:
