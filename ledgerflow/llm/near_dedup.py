@@ -246,8 +246,7 @@ def near_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     sketched = stored(sketches(docs, width).withColumn("row", F.monotonically_increasing_id()), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     classes = stored(classes.select("digest", F.col("first.doc_id").alias("class_id"), "first.row"), "shingle-classes")
-    sets = sketched.join(classes.select("row"), "row", "left_semi").select("doc_id", "n_shingles", "sketch")
-    sets = stored(sets, "sets")
+    sets = stored(with_keys_of(sketched, classes, ["row"]).select("doc_id", "n_shingles", "sketch"), "sets")
 
     lists = inverted_lists(sets, percent).where("doc_id != hub")
     pairs = lists.groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b")).agg(
