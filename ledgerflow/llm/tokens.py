@@ -22,7 +22,7 @@ STOP = np.isin(np.arange(256), list(b".,;:!?"))
 PLAIN = re.compile(rb" *((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+) *")
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {b: b if b in _SHOWN else 256 + sum(x not in _SHOWN for x in range(b)) for b in range(256)}
-#: Pieces whose ids a task remembers between batches.
+#: Pieces whose ids a task remembers between batches; those of the batch at hand always stay.
 REMEMBERED = 100_000
 
 
@@ -36,9 +36,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
@@ -61,11 +58,18 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
+    def _keep(self, pieces: list[bytes]) -> None:
+        """Forget all but these pieces, which are known."""
+        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[numbers] - ends[:-1], sizes)]
+        self.known, self.ends = dict(zip(pieces, range(len(pieces)), strict=True)), ends
+
     def _numbers(self, pieces: list[bytes]) -> np.ndarray:
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self._forget()
-            new = pieces
+            self._keep([p for p in pieces if p in self.known])
         self._learn(new)
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
