@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import categories as ops
 from ledgerflow.operators import replay
 from ledgerflow.plans.common import SQL_DEDUP_LEDGER, SQL_NORMALIZE, SQL_WHITESPACE
-from ledgerflow.sources import sinks
+from ledgerflow.sources import books, sinks
 from ledgerflow.sources.tables import distinct_arrivals, read_table
 
 
@@ -142,6 +142,22 @@ def write_renames(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     return paths
 
 
+def edit_books(spark: SparkSession, table: str, edits: DataFrame, run_dir: str, force: bool = False) -> None:
+    """Apply category edits to the books in the catalog, copying only groups with users whose rows change.
+
+    Without force, only Uncategorized rows change. See :func:`ledgerflow.sources.books.change_books` for ``run_dir``.
+    """
+    apply = ops.recategorize_accounts if force else ops.categorize_accounts
+    changing = ops.rule_writing_edits(books.books_near(spark, table, edits), edits, force)
+    books.change_books(spark, table, changing, lambda ledger: apply(ledger, edits), run_dir)
+
+
+def rename_in_books(spark: SparkSession, table: str, renames: DataFrame, run_dir: str) -> None:
+    """Apply renames, all at once, to the books in the catalog, copying only groups of the users who rename."""
+    valid = ops.check_renames(renames).where("reject_reason IS NULL")
+    books.change_books(spark, table, valid, lambda ledger: ops.rename_accounts(ledger, renames), run_dir)
+
+
 _L = f"({SQL_DEDUP_LEDGER})"
 _RULES = "(SELECT account_name, min(category) AS category FROM payee_rules GROUP BY 1)"
 _EDITS = """(SELECT *, CASE WHEN category = 'Other' THEN custom_category ELSE category END AS new_category
