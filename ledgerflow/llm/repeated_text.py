@@ -4,7 +4,8 @@ Every window of ``length`` bytes is represented by one short gram in it, the
 one with the smallest hash, so equal windows are represented by equal grams at
 the same place. Only neighbourhoods of grams that occur again are looked at:
 those whose whole surroundings are equal are repeated as they are; the others
-meet, gram by gram, in a hash-compared suffix sort of their windows.
+meet, gram by gram, in a hash-compared suffix sort of their windows. A gram with
+very many surroundings is sorted in parts that have more than the gram in common.
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ from ledgerflow.llm.text import mix, stored, text_bytes, text_slices
 GRAM_SHARE = 6
 #: Text that a task sorts at once.
 BLOCK_BYTES = 1 << 20
-#: Different surroundings of one gram that a task sorts, about 300 MB with its arrays; of more, windows are counted by digest.
+#: Different surroundings of one gram that a task sorts, about 300 MB with its arrays; more are sorted in parts.
 CROWD = 10_000
+#: Neighbouring windows that stay together in such a part.
+PART_WINDOWS = 16
 
-STRETCHES = "gram long, context long, doc_id long, start long, windows long, lead long"
+STRETCHES = "gram long, context binary, doc_id long, start long, windows long, lead long"
+TEXTS = "gram long, doc_id long, start long, windows long, lead long, text binary"
+TEXTS_ARROW = pa.schema([*((c, pa.int64()) for c in ("gram", "doc_id", "start", "windows", "lead")), ("text", pa.binary())])
 
 
 def window_grams(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -62,7 +67,8 @@ def stretches(docs: DataFrame, length: int) -> DataFrame:
     """All windows of all documents, in stretches with a common gram.
 
     ``lead`` is the gram's distance from the first window's start, ``context``
-    a digest of all bytes of the stretch's windows.
+    a cryptographic digest of all bytes of the stretch's windows: no two
+    different texts with the same one are known or can be made.
     """
 
     def cut(batches):
@@ -70,16 +76,18 @@ def stretches(docs: DataFrame, length: int) -> DataFrame:
             data, offsets = text_bytes(batch.column("text"))
             row, first, last, place, hashes = window_grams(data, offsets, length)
             raw = memoryview(np.ascontiguousarray(data))
-            digests = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
+            spans = zip(first.tolist(), (last + length).tolist())
+            digests = [hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in spans]
             columns = [
                 hashes[place].view(np.int64),
-                np.array(digests, np.uint64).view(np.int64),
+                pa.array(digests, pa.binary()),
                 batch.column("doc_id").take(pa.array(row)),
                 first - offsets[row],
                 last - first + 1,
                 place - first,
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in STRETCHES.split(", ")])
+            columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in STRETCHES.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(cut, STRETCHES)
 
@@ -97,12 +105,35 @@ def with_text(wanted: DataFrame, docs: DataFrame, length: int) -> DataFrame:
                 for part in parts:
                     held = raw[part["start"] : part["start"] + part["windows"] + length - 1]
                     found.append(part | {"doc_id": doc_id, "text": held})
-            yield pa.RecordBatch.from_pylist(found, schema=schema)
+            yield pa.RecordBatch.from_pylist(found, schema=TEXTS_ARROW)
 
-    names = ("gram", "doc_id", "start", "windows", "lead")
-    schema = pa.schema([*((n, pa.int64()) for n in names), ("text", pa.binary())])
-    texts = docs.select("doc_id", "text").join(by_doc, "doc_id")
-    return texts.mapInArrow(cut, ", ".join(f"{n} long" for n in names) + ", text binary")
+    return docs.select("doc_id", "text").join(by_doc, "doc_id").mapInArrow(cut, TEXTS)
+
+
+def in_parts(contexts: DataFrame, length: int, width: int) -> DataFrame:
+    """The same windows in stretches of at most ``width``, with all that their windows share as ``gram``.
+
+    Equal windows have their gram at equal distances. Windows whose distances lie
+    in one band of ``width`` share all bytes but a few at both ends: the digest of
+    these bytes brings equal windows together and parts most others.
+    """
+
+    def cut(batches):
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                raw, lead, first = row["text"], row["lead"], 0
+                while first < row["windows"]:
+                    band = (lead - first) // width
+                    stop = min(row["windows"], lead - band * width + 1)
+                    shared = raw[lead - band * width : lead - band * width - width + 1 + length]
+                    part = {"gram": xxhash.xxh3_64_intdigest(shared, band) - (1 << 63), "doc_id": row["doc_id"]}
+                    place = {"start": row["start"] + first, "windows": stop - first, "lead": lead - first}
+                    found.append(part | place | {"text": raw[first : stop + length - 1]})
+                    first = stop
+            yield pa.RecordBatch.from_pylist(found, schema=TEXTS_ARROW)
+
+    return contexts.select(TEXTS_ARROW.names).mapInArrow(cut, TEXTS)
 
 
 def sorted_windows(contexts: DataFrame, length: int) -> DataFrame:
@@ -149,27 +180,29 @@ def sorted_windows(contexts: DataFrame, length: int) -> DataFrame:
     return together.mapInArrow(sort, "doc_id long, start long, windows long")
 
 
-def counted_windows(contexts: DataFrame, length: int) -> DataFrame:
-    """The same for grams with very many surroundings: equal windows are counted by digest."""
+def equal_windows(contexts: DataFrame, length: int) -> DataFrame:
+    """The same for parts with very many members still: what their windows share is nearly all they have.
+
+    Cut to single windows, a part would hold equal ones only and leave nothing to sort, so Spark groups their bytes.
+    """
+    windows = in_parts(contexts, length, 1)
+    again = stored(windows.groupBy("text").agg(F.count("*").alias("n")).where("n > 1").select("text"), "equal-windows")
+    return windows.join(again, "text").select("doc_id", "start", "windows")
 
-    def digests(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                raw, n = row["text"], row["windows"]
-                found = [xxhash.xxh3_128_digest(raw[i : i + length]) for i in range(n)]
-                starts = pa.array(range(row["start"], row["start"] + n), pa.int64())
-                columns = [pa.array(found, pa.binary()), pa.array([row["doc_id"]] * n, pa.int64()), starts]
-                yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "start"])
 
-    windows = contexts.mapInArrow(digests, "digest binary, doc_id long, start long")
-    again = windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
-    return windows.join(again, "digest").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+def by_crowd(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored surroundings whose gram has up to ``CROWD`` of them, and the others."""
+    crowded = contexts.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("gram")
+    # Each of these grams stands for over CROWD stored rows, so they are few beside the input.
+    crowded = stored(crowded, "crowded-grams")
+    return contexts.join(crowded, "gram", "left_anti"), contexts.join(crowded, "gram", "left_semi")
 
 
 def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``start``, ``windows``: windows whose bytes start anywhere else as well."""
     found = stored(stretches(docs, length), "stretches")
-    grams = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Read from files, both sides of a join are shuffled for it, and Spark can split a frequent gram.
+    grams = stored(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "grams")
     found = stored(found.join(grams, "gram"), "repeated-grams")
     contexts = found.groupBy("gram", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows", "lead")).alias("one")
@@ -178,16 +211,14 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     equal = found.join(contexts.where("copies > 1").select("gram", "context"), ["gram", "context"])
 
     kinds = contexts.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-    unclear = contexts.join(kinds.where("kinds > 1 AND fewest = 1"), "gram")
-    texts = stored(
-        with_text(unclear.select("gram", "one.*"), docs, length).join(kinds.select("gram", "kinds"), "gram"), "context-texts"
-    )
-    parts = [
-        equal.select("doc_id", "start", "windows"),
-        sorted_windows(texts.where(F.col("kinds") <= CROWD).drop("kinds"), length),
-        counted_windows(texts.where(F.col("kinds") > CROWD).drop("kinds"), length),
-    ]
-    return parts[0].union(parts[1]).union(parts[2])
+    kinds = stored(kinds.where("kinds > 1 AND fewest = 1").select("gram"), "unclear-grams")
+    unclear = contexts.join(kinds, "gram").select("gram", "one.*")
+    few, many = by_crowd(stored(with_text(unclear, docs, length), "context-texts"))
+    parts, large_parts = by_crowd(stored(in_parts(many, length, PART_WINDOWS), "context-parts"))
+    found = equal.select("doc_id", "start", "windows")
+    for more in (sorted_windows(few, length), sorted_windows(parts, length), equal_windows(large_parts, length)):
+        found = found.union(more)
+    return found
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
