@@ -23,7 +23,7 @@ from ledgerflow.llm.text import mix, stored, text_bytes, text_slices
 
 #: Bytes of a gram, as a share of the window.
 GRAM_SHARE = 6
-#: Text that a task sorts at once.
+#: Text whose windows a task cuts or sorts at once: about a hundred bytes of arrays stand for each of its bytes.
 BLOCK_BYTES = 1 << 20
 #: Different surroundings of one gram that a task sorts, about 300 MB with its arrays; more are sorted in parts.
 CROWD = 10_000
@@ -72,7 +72,7 @@ def stretches(docs: DataFrame, length: int) -> DataFrame:
     """
 
     def cut(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=BLOCK_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             row, first, last, place, hashes = window_grams(data, offsets, length)
             raw = memoryview(np.ascontiguousarray(data))
