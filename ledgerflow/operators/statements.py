@@ -44,7 +44,7 @@ ADDED, KNOWN = "added", "known"
 
 def project_statement_columns(lines: DataFrame) -> DataFrame:
     """Name the positional cells: date, description, debit and credit text (value date and reference dropped)."""
-    return distinct_statement_rows(lines).select(
+    return distinct_statement_rows(lines.select(*STATEMENT_KEY, "c1", "c3", "c5", "c6")).select(
         *STATEMENT_KEY,
         F.col("c1").alias("txn_date_text"),
         F.col("c3").alias("description"),
@@ -55,7 +55,7 @@ def project_statement_columns(lines: DataFrame) -> DataFrame:
 
 def parse_statement_rows(lines: DataFrame) -> DataFrame:
     """Typed and enriched statement rows, one per (user, file, sheet row), junk included."""
-    rows = distinct_statement_rows(lines)
+    rows = distinct_statement_rows(lines.select(*STATEMENT_KEY, "c1", "c3", "c5", "c6"))
     return rows.select(
         *STATEMENT_KEY,
         parse_statement_date("c1").alias("txn_date"),
@@ -80,8 +80,13 @@ def is_complete():
 
 
 def drop_incomplete_rows(parsed: DataFrame) -> DataFrame:
-    """Keep parsed rows missing at most one of date, description, debit and credit."""
-    return parsed.where(is_complete())
+    """Keep parsed rows missing at most one of date, description, debit and credit.
+
+    A filter on parsed columns would be moved below the parsing and parse every cell a
+    second time; it stays above ``inline``, so that each cell is parsed once.
+    """
+    rows = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    return rows.where(is_complete())
 
 
 def assign_surrogate_ids(complete: DataFrame) -> DataFrame:
