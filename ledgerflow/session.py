@@ -24,7 +24,7 @@ SCALE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Spark would note the calling line of every column expression for its error messages,
-    # which takes a third of a short job's time. Turn it on to look for a failing expression.
+    # which slows down building large plans. Turn it on to look for a failing expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Remove checkpoint files once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
