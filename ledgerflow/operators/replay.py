@@ -104,38 +104,58 @@ def replay_accounts(ledger: DataFrame, log: DataFrame) -> tuple[DataFrame, DataF
     ), met
 
 
+def reached(places: DataFrame, links: DataFrame) -> DataFrame:
+    """``places`` and all that ``links`` (from ``place`` to ``next``) lead to from them; n links in a row take about log2(n) joins."""
+    while True:
+        onward = places.join(links, "place").select(F.col("next").alias("place"))
+        places = checkpointed(places.union(onward).distinct())
+        further = links.select(F.col("place").alias("next"), F.col("next").alias("after"))
+        links = checkpointed(links.join(further, "next").select("place", F.col("after").alias("next")))
+        if links.isEmpty():
+            return places
+
+
+def last_reached(links: DataFrame) -> DataFrame:
+    """The last place (``next``) that each ``place`` leads to, in as many joins."""
+    while True:
+        further = links.select(F.col("place").alias("next"), F.col("next").alias("after"))
+        onward = links.join(further, "next", "left")
+        onward = checkpointed(onward.select("place", F.coalesce("after", "next").alias("next"), F.col("after").isNotNull().alias("moved")))
+        links = onward.drop("moved")
+        if onward.where("moved").isEmpty():
+            return links
+
+
 def replay_rules(rules: DataFrame, accounts: DataFrame, met: DataFrame, log: DataFrame) -> DataFrame:
     """The shared rules after the log: one row per name.
 
     A category edit that changes a row writes its account's rule. A rename of an
     account that its user has takes the rule along, unless the new name has one, which
-    then stays. What arrives by a rename depends on earlier steps at the old name, so
-    renames are settled in rounds, as many as renames build on each other.
+    then stays. A place is a name after one of its steps. The next step at the name
+    overwrites what lies there or links it to one later place, so every rule has one way to go.
     """
     writing = accounts.where("pending AND set_by IS NOT NULL").select("username", F.col("set_by").alias("turn")).distinct()
     writes = log.join(writing, ["username", "turn"]).select("name", "turn", F.col("new_category").alias("category"))
     moves = checkpointed(log.where("new_name IS NOT NULL").join(met, ["username", "turn"], "left_semi"))
     before = current_rules(rules).select(F.col("account_name").alias("name"), F.lit(-1).cast("bigint").alias("turn"), "category")
-    nothing = F.lit(None).cast("string").alias("category")
-    settled = before.unionByName(writes).unionByName(moves.select("name", "turn", nothing))
-    steps = settled.select("name", "turn").union(moves.select("new_name", "turn"))
-    earlier = F.lag("turn").over(Window.partitionBy("name").orderBy("turn"))
-    steps = checkpointed(steps.withColumn("before", earlier))
-    moved_from = moves.join(steps, ["name", "turn"]).select("turn", "new_name", F.col("name").alias("old_name"), F.col("before").alias("left_at"))
-    arriving = moved_from.join(steps.withColumnRenamed("name", "new_name"), ["new_name", "turn"])
-    settled, arriving = checkpointed(settled), checkpointed(arriving)
-    while not arriving.isEmpty():
-        known = settled.withColumn("known", F.lit(True))
-        own = known.select(F.col("name").alias("new_name"), F.col("turn").alias("before"), F.col("category").alias("own"), F.col("known").alias("own_known"))
-        old = known.select(F.col("name").alias("old_name"), F.col("turn").alias("left_at"), F.col("category").alias("old"), F.col("known").alias("old_known"))
-        tried = arriving.join(own, ["new_name", "before"], "left").join(old, ["old_name", "left_at"], "left")
-        own_known, old_known = F.expr("own_known OR before IS NULL"), F.expr("old_known OR left_at IS NULL")
-        ready = F.coalesce(F.col("own").isNotNull() | (own_known & old_known), F.lit(False))
-        tried = checkpointed(tried.withColumn("ready", ready))
-        new = tried.where("ready").select(F.col("new_name").alias("name"), "turn", F.coalesce("own", "old").alias("category"))
-        settled, arriving = checkpointed(settled.unionByName(new)), tried.where("NOT ready").select(arriving.columns)
-    last = settled.groupBy("name").agg(F.max(F.struct("turn", "category")).alias("last"))
-    return last.where("last.category IS NOT NULL").select(F.col("name").alias("account_name"), "last.category")
+    given = checkpointed(before.unionByName(writes).groupBy("name", "turn").agg(F.max("category").alias("category")))
+
+    steps = given.select("name", "turn").union(moves.select("name", "turn")).union(moves.select("new_name", "turn")).distinct()
+    in_turn = Window.partitionBy("name").orderBy("turn")
+    steps = checkpointed(steps.withColumns({"before": F.lag("turn").over(in_turn), "last": F.lead("turn").over(in_turn).isNull()}))
+    meeting = moves.select("turn", F.col("new_name").alias("to"), F.col("new_name").alias("name"), F.lit(True).alias("own")).union(
+        moves.select("turn", "new_name", "name", F.lit(False))
+    )
+    links = meeting.join(steps.where("before IS NOT NULL"), ["name", "turn"]).select(
+        F.struct("name", F.col("before").alias("turn")).alias("place"), F.struct(F.col("to").alias("name"), "turn").alias("next"), "own"
+    )
+    links, place = checkpointed(links), F.struct("name", "turn").alias("place")
+    ruled = reached(given.where("category IS NOT NULL").select(place), links.select("place", "next"))
+    # Where two rules meet, the new name's own stays.
+    kept = links.join(ruled, "place", "left_semi").groupBy("next").agg(F.max_by("place", "own").alias("place"))
+    ends = given.select(place, "category").join(last_reached(kept.select("place", "next")), "place", "left")
+    ends = ends.select(F.coalesce("next", "place").alias("place"), "category").where("category IS NOT NULL")
+    return ends.join(steps.where("last").select(place), "place", "left_semi").select(F.col("place.name").alias("account_name"), "category")
 
 
 def replay_edit_log(ledger: DataFrame, rules: DataFrame, edits: DataFrame, renames: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import category_edits, ledger_rows, renames, rules
-from ledgerflow.operators import keyed
+from ledgerflow.operators import keyed, replay
 from ledgerflow.operators.budgets import monthly_category_spend
 from ledgerflow.operators.double_entries import find_double_entries
 from ledgerflow.operators.replay import replay_edit_log
 from ledgerflow.plans import budgets, manual, nightly, statements
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import distinct_arrivals, read_table
 
 
@@ -64,6 +65,22 @@ def test_replay_equals_one_step_after_the_other(spark, seed):
     assert {r.account_name: r.category for r in got_rules.collect()} == expected_rules
 
 
+def test_many_renames_into_one_name_take_few_joins(spark, monkeypatch):
+    tables = []
+
+    def counted(df):
+        tables.append(df)
+        assert len(tables) < 60
+        return checkpointed(df)
+
+    monkeypatch.setattr(replay, "checkpointed", counted)
+    users = range(100)
+    ledger = ledger_rows(spark, [{"username": f"u{n}", "account_name": f"SHOP {n}", "category": "Bills"} for n in users])
+    moves = [(f"u{n}", n, f"SHOP {n}", "Shop") for n in users]
+    got = replay_edit_log(ledger, rules(spark, [("SHOP 70", "x"), ("SHOP 80", "y")]), category_edits(spark, []), renames(spark, moves))[1]
+    assert [tuple(r) for r in got.collect()] == [("Shop", "x")]
+
+
 def test_replay_without_steps_changes_nothing(spark):
     ledger = ledger_rows(spark, [{"category": "Uncategorized"}, {}])
     got, got_rules = replay_edit_log(ledger, rules(spark, [("SHOP", "x")]), category_edits(spark, []), renames(spark, []))
