@@ -12,6 +12,8 @@ from ledgerflow.functions import normalize_category
 from ledgerflow.operators import quality
 from ledgerflow.plans import budgets, categories, exports, manual, reports, search
 from ledgerflow.plans.manual import run_manual_ingest
+from ledgerflow.sources import sinks
+from ledgerflow.sources.csv_reports import read_csv_reports
 from ledgerflow.sources.sinks import write_ledger
 from ledgerflow.sources.tables import distinct_arrivals, read_path, read_table
 
@@ -119,3 +121,15 @@ def test_account_listing_export(spark, sf0001, scratch):
     assert back.count() == listing.count()
     ids = {r.Id for r in back.collect()}
     assert ids == {r.txn_id for r in listing.collect()}
+
+
+def test_each_report_is_one_file_whatever_its_names_hold(spark, scratch):
+    rows = [("a/b", "May: 50%", 2, 'say "hi", you'), ("a/b", "May: 50%", 1, "two\r\nlines"), ("é", "x", 1, None)]
+    report = spark.createDataFrame(rows, "username string, file string, order int, Note string").withColumn("Sum", F.lit(7))
+    sinks.write_csv_reports(report, f"{scratch}/csv", ["username", "file"], order_by=["order"], hidden=("order",))
+    folders = glob.glob(f"{scratch}/csv/username=*/file=*")
+    assert [os.listdir(folder) for folder in folders] == [["part-00000.csv"]] * 2
+    back = spark.read.options(header="true", multiLine="true", escape='"').csv(f"{scratch}/csv")
+    assert {(r.username, r.file, r.Sum) for r in back.collect()} == {("a/b", "May: 50%", "7"), ("é", "x", "7")}
+    found = sorted(tuple(r) for r in read_csv_reports(spark, f"{scratch}/csv", 2).collect())
+    assert found == [("a/b", "May: 50%.csv", 1, rows[1][3], "7"), ("a/b", "May: 50%.csv", 2, rows[0][3], "7"), ("é", "x.csv", 1, "", "7")]
