@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,9 @@ def refresh_books(spark: SparkSession, data_dir: str, run_dir: str, as_of: dt.da
     step("rejected_entries", lambda: manual.rejected_entries(entries))
 
     books = ledger.unionByName(entered)
-    ledger = step("ledger", lambda: replay.replay_edit_log(books, rules, edits, renames)[0])
-    step("payee_rules", lambda: replay.replay_edit_log(books, rules, edits, renames)[1])
+    replayed = cache(lambda: replay.replay_edit_log(books, rules, edits, renames))
+    ledger = step("ledger", lambda: replayed()[0])
+    step("payee_rules", lambda: replayed()[1])
     step("refused_edits", lambda: categories.refused_category_edits(edits))
     step("refused_renames", lambda: categories.refused_renames(renames))
 
