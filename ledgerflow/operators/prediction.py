@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.categories import current_rules
+from ledgerflow.operators.keyed import lookup
 from ledgerflow.schemas import ARRIVAL_KEY
 from ledgerflow.sources.tables import distinct_arrivals
 from ledgerflow.session import checkpointed
@@ -85,19 +86,19 @@ def predict_categories(ledger: DataFrame, rules: DataFrame, targets: DataFrame |
         "payee",
     )
     by_rule = current_rules(rules).withColumnRenamed("category", "rule")
+    by_account = by_payee.join(by_rule, "account_name", "full")
     # The overall most common category is one value; it is read once as a literal.
     top = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "category").first()
     prior = F.lit(top["category"] if top else None).cast("string")
 
     by_name = checkpointed(
-        targets.join(by_user, ["username", "account_name"], "left")
-        .join(by_payee, "account_name", "left")
-        .join(by_rule, "account_name", "left")
+        targets.join(lookup(by_user, "account_name"), ["username", "account_name"], "left")
+        .join(lookup(by_account, "account_name"), "account_name", "left")
     )
     unnamed = by_name.where(F.coalesce("user_payee", "payee", "rule").isNull())
     by_words = (
         unnamed.select(*ARRIVAL_KEY, F.explode(words(F.col("account_name"), F.col("description"))).alias("word"))
-        .join(checkpointed(telling_words(labelled)), "word")
+        .join(lookup(checkpointed(telling_words(labelled)), "word"), "word")
         .groupBy(*ARRIVAL_KEY)
         .agg(F.max(F.struct("trust", "category")).alias("best"))
         .select(*ARRIVAL_KEY, F.col("best.category").alias("words"))

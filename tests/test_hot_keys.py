@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import categories, reports, statements
+from ledgerflow.operators import categories, prediction, reports, statements
+from ledgerflow.session import checkpointed
 
 ROWS = 60_000
 SETTINGS = {
@@ -84,3 +85,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, ledger, shuffled_joins, job):
     tasks = found.agg(F.count("*").alias("rows"), F.max("description")).collect()
     assert sum(row["rows"] for row in tasks) == ROWS * 7 // 10
     assert len(tasks) > 1
+
+
+def test_suggestions_for_a_hot_name_are_spread_over_tasks(spark, ledger, shuffled_joins, monkeypatch):
+    stored = []
+    monkeypatch.setattr(prediction, "checkpointed", lambda df: stored.append(checkpointed(df)) or stored[-1])
+    rules = spark.createDataFrame([("Shop", "food")], "account_name string, category string")
+    prediction.predict_categories(ledger, rules)
+    by_name = next(df for df in stored if "user_payee" in df.columns).where("rule = 'food'")
+    assert by_name.count() == ROWS * 7 // 10
+    assert by_name.select(F.spark_partition_id()).distinct().count() > 1
