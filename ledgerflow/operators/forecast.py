@@ -30,16 +30,21 @@ def spending_before(spend: DataFrame, month: F.Column, months_back: int) -> Data
     ``ahead`` counts the months from the described month to ``month``; ``actual`` is what was spent in the described one.
     """
     age = F.months_between(month, "period").cast("int")
-    described = spend.withColumn("age", age).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months_back))))
-    # Months from the spending to the described month; 0 is the described month itself.
-    past = F.col("age") - F.col("ahead")
-    described = described.withColumn("past", past).where("past >= 0")
-    sums = described.groupBy("username", "category", "ahead").agg(
-        F.sum(F.when(F.col("past") == 0, F.col("spent")).otherwise(0)).cast("double").alias("actual"),
-        *[F.sum(F.when(F.col("past").between(1, n), F.col("spent") / n).otherwise(0)).alias(f"last_{n}") for n in RECENT],
-        (F.sum(F.when(F.col("past") > 0, F.col("spent")).otherwise(0)) / F.greatest(F.max("past"), F.lit(1))).alias("all_months"),
-        F.max("past").alias("first"),
-    )
+
+    def described(ahead: int) -> F.Column:
+        # Months from the spending to the described month; 0 is the described month itself.
+        past = age - ahead
+        return F.struct(
+            F.lit(ahead).alias("ahead"),
+            F.sum(F.when(past == 0, F.col("spent")).otherwise(0)).cast("double").alias("actual"),
+            *[F.sum(F.when(past.between(1, n), F.col("spent") / n).otherwise(0)).alias(f"last_{n}") for n in RECENT],
+            (F.sum(F.when(past > 0, F.col("spent")).otherwise(0)) / F.greatest(F.max(past), F.lit(1))).alias("all_months"),
+            F.max(past).alias("first"),
+        )
+
+    # One group per category holds the sums of all described months; they become rows afterwards.
+    sums = spend.groupBy("username", "category").agg(F.array(*map(described, range(months_back + 1))).alias("months"))
+    sums = sums.select("username", "category", F.inline("months"))
     # A category of few months tells less than what its user spends on a category in general.
     users = sums.where("first > 0").groupBy("username", "ahead").agg(F.avg("all_months").alias("user_share"))
     return sums.where("first > 0").join(users, ["username", "ahead"]).drop("first")

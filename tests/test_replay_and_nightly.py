@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import category_edits, ledger_rows, renames, rules
+from conftest import plan_text
 from ledgerflow.operators import keyed, replay
 from ledgerflow.operators.budgets import monthly_category_spend
 from ledgerflow.operators.double_entries import find_double_entries
@@ -140,6 +141,13 @@ def test_forecasts_use_earlier_months_only(spark):
     assert budgets.forecast.forecast_month_spending(ledger_rows(spark, []), dt.date(2025, 6, 15)).count() == 0
 
 
+def test_forecasts_group_spending_before_it_is_laid_out_by_month(spark):
+    spend = spark.createDataFrame([("u", "emi", dt.date(2025, 4, 1), 5)], "username string, category string, period date, spent long")
+    found = budgets.forecast.spending_before(spend, F.lit(dt.date(2025, 6, 1)), 3)
+    assert sorted((r.ahead, r.actual, r.last_3) for r in found.collect()) == [(0, 0.0, 5 / 3), (1, 0.0, 5 / 3)]
+    assert "explode(" not in plan_text(found)
+
+
 def test_nightly_run_applies_everything_once(spark, sf0001, scratch):
     got = nightly.refresh_books(spark, sf0001, scratch).collect()
     ledger = spark.read.parquet(f"{scratch}/ledger/*")
