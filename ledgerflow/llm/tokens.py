@@ -9,6 +9,8 @@ order: the ids are those of encoding every whole text.
 from __future__ import annotations
 
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,36 +28,43 @@ BYTE_CHARACTERS = {b: b if b in _SHOWN else 256 + sum(x not in _SHOWN for x in r
 REMEMBERED = 100_000
 
 
+@lru_cache(maxsize=2)
+def shared_tokenizer(path: str):
+    """The tokenizer of a file, made once in each Python worker.
+
+    Every tokenizer leaves a cache behind in each thread that encoded with it, even when it is gone itself.
+    """
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Encodes Arrow text columns with a tokenizer that treats white-space-separated words alone.
 
-    A task makes its own, so that its memory goes when the task ends.
+    A task makes its own, so that the ids it remembers go when the task ends.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = shared_tokenizer(path)
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode pieces; their ids join ``ids``, those of piece n between ``ends`` n and n + 1."""
-        merge, found, other = self.tokenizer.model.tokenize, [], []
-        for piece in pieces:
+        merge, ids, sizes = self.tokenizer.model.tokenize, array("I"), np.zeros(len(pieces), np.int64)
+        for n, piece in enumerate(pieces):
             if word := PLAIN.fullmatch(piece):
                 text = word[1].decode("latin-1")
-                found.append([t.id for t in merge(text if text.isascii() else text.translate(BYTE_CHARACTERS))])
+                found = [t.id for t in merge(text if text.isascii() else text.translate(BYTE_CHARACTERS))]
             else:
-                found.append([])
-                other.append(len(found) - 1)
-        rest = self.tokenizer.encode_batch_fast([pieces[n].decode() for n in other], add_special_tokens=False)
-        for n, encoding in zip(other, rest, strict=True):
-            found[n] = encoding.ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+                # One by one: a batch would be encoded in many threads, each with a cache of its own.
+                found = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            ids.extend(found)
+            sizes[n] = len(found)
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def _keep(self, pieces: list[bytes]) -> None:

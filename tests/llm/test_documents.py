@@ -10,11 +10,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exact_dedup, fingerprints, language, licenses, mixing, near_dedup, packing
 from ledgerflow.llm import repeated_text, token_files
+from ledgerflow.llm.tokens import WordTokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, value string, key long, part int, bucket int"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -230,6 +232,20 @@ def test_token_files_and_packing_hold_every_id(spark, docs, texts, nothing, scra
     assert packing.pack_documents(nothing, TOKENIZER, end_id=1).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizers")
+def test_tokenizers_of_ended_tasks_leave_no_memory():
+    def held_after_task(seed: int) -> float:
+        pick = random.Random(seed)
+        # Made-up words in Cyrillic letters, other ones for each task.
+        words = ["".join(pick.choices("абвгдежзиклмнопрсту", k=8)) for _ in range(40_000)]
+        WordTokenizer(TOKENIZER).encode(pa.array([" ".join(words)]), end_id=1)
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    first, *_, last = [held_after_task(seed) for seed in range(6)]
+    assert last - first < 30
+
+
 def test_packed_examples_keep_all_limits(spark):
     pick = random.Random(1)
     rows = [(n, pick.randint(0, 90), pick.randint(1, 3), pick.randint(0, 40)) for n in range(700)] + [(700, 999, 1, None)]
