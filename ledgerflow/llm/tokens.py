@@ -9,7 +9,6 @@ order: the ids are those of encoding every whole text.
 from __future__ import annotations
 
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -53,19 +52,18 @@ class WordTokenizer:
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode pieces; their ids join ``ids``, those of piece n between ``ends`` n and n + 1."""
-        merge, ids, sizes = self.tokenizer.model.tokenize, array("I"), np.zeros(len(pieces), np.int64)
-        for n, piece in enumerate(pieces):
+        merge, ids, ends = self.tokenizer.model.tokenize, [], []
+        for piece in pieces:
             if word := PLAIN.fullmatch(piece):
                 text = word[1].decode("latin-1")
-                found = [t.id for t in merge(text if text.isascii() else text.translate(BYTE_CHARACTERS))]
+                ids += [t.id for t in merge(text if text.isascii() else text.translate(BYTE_CHARACTERS))]
             else:
                 # One by one: a batch would be encoded in many threads, each with a cache of its own.
-                found = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-            ids.extend(found)
-            sizes[n] = len(found)
+                ids += self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.array(ends, np.int64)])
 
     def _keep(self, pieces: list[bytes]) -> None:
         """Forget all but these pieces, which are known."""
