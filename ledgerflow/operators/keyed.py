Nightly run: edits and entries no longer shuffle the whole ledger

Symptom: nightly_refresh shuffled many times what it read, most of it whole ledger rows.
Evidence: over 2.7 million ledger rows, one shuffle of 284 MB joined every row to the few accounts that edits change, one of 70 MB all stored ids to the manual entries, and three of 79 MB carried accounts that no edit names.
Fix: replayed accounts are sent to the ledger rows if they measure 32 MB at most; of more, a filter of fixed size picks the rows to shuffle. Accounts are grouped, and stored ids compared, only where an edit or entry names them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2277 -> 2096 s, shuffle 15.74 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.20 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10100 -> 9462 s, shuffle 97.04 -> 55.34 GB, spill 12.85 -> 12.46 GB, read 17.86 -> 19.69 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 940 -> 850 MB.

@@ -25,30 +25,56 @@ def lookup(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn(key, F.concat(key, F.lit("")))
 
 
-def that_may_match(table: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
-    """``table`` without most of the rows whose ``columns`` have no values that ``keys`` has.
+def parted_by_keys(table: DataFrame, keys: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``table`` in two parts: the rows whose ``columns`` may have values that ``keys`` has, and others, which don't.
 
     Each key sets the bit of its hash, so the filter sent to every task never exceeds
-    ``FILTER_BITS``. Of 50 million keys, it lets about a sixth of the other rows pass.
+    ``FILTER_BITS``. Of 50 million keys, it puts about a sixth of the other rows in the first part.
     """
     bit = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
     place, bitmap = (bit % BITMAP_BITS).cast("int"), F.floor(bit / BITMAP_BITS)
     held = keys.groupBy(bitmap.alias("__bitmap")).agg(F.bitmap_construct_agg(place).alias("__bits"))
     byte = F.conv(F.hex(F.substring("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    rows = table.withColumn("__bitmap", bitmap).join(F.broadcast(held), "__bitmap")
-    return rows.where(F.call_function("getbit", byte, place % 8) == 1).select(table.columns)
+    rows = table.withColumn("__bitmap", bitmap).join(F.broadcast(held), "__bitmap", "left")
+    may_match = F.coalesce(F.call_function("getbit", byte, place % 8) == 1, F.lit(False))
+    return rows.where(may_match).select(table.columns), rows.where(~may_match).select(table.columns)
+
+
+def that_may_match(table: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """``table`` without most of the rows whose ``columns`` have no values that ``keys`` has."""
+    return parted_by_keys(table, keys, columns)[0]
+
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table, as measured, can be sent to every task."""
+    text = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in table.columns)
+    return (table.agg(F.sum(text + F.lit(KEY_OVERHEAD))).first()[0] or 0) <= BROADCAST_BYTES
 
-def with_keys_of(table: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
+
+def with_keys_of(table: DataFrame, wanted: DataFrame, columns: list[str], exactly: bool = True) -> DataFrame:
     """The rows of ``table`` whose ``columns`` have values that ``wanted`` has.
 
     ``wanted`` should be stored and hold each key once: its size is measured
     here. A few keys reduce the table where it is read, before any shuffle; of
     more keys a filter does, and the rows it lets pass are shuffled to the keys.
+    Callers that match the rows with these keys themselves leave that out by
+    ``exactly=False`` and may get some rows of other keys.
     """
     keys = wanted.select(*columns)
-    text = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in columns)
-    size = keys.agg(F.sum(text + F.lit(KEY_OVERHEAD))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if is_small(keys):
         return table.join(F.broadcast(keys), columns, "left_semi")
-    return that_may_match(table, keys, columns).join(keys, columns, "left_semi")
+    near = that_may_match(table, keys, columns)
+    return near.join(keys, columns, "left_semi") if exactly else near
+
+
+def with_values_of(rows: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with what ``table`` holds for their ``columns``, null where it holds nothing.
+
+    ``table`` should be stored: its size is measured here. A small one is sent to
+    every task; of a larger one a filter is, and only rows that may find something in it
+    are shuffled. ``rows`` are read twice then, so they should be stored or come from a shuffle.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), columns, "left")
+    concerned, others = parted_by_keys(rows, table, columns)
+    return concerned.join(table, columns, "left").unionByName(others, allowMissingColumns=True)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import parse_amount
 from ledgerflow.functions.ids import manual_txn_id
 from ledgerflow.functions.text import is_blank_or_null
+from ledgerflow.operators.keyed import with_keys_of
 from ledgerflow.schemas import LEDGER_COLUMNS
+from ledgerflow.session import checkpointed
 
 MANUAL_SOURCE = "manual"
 OTHER = "Other"
@@ -78,10 +80,11 @@ def build_manual_transactions(entries: DataFrame, batch_id: int) -> DataFrame:
 
 
 def ingest_manual_entries(entries: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
-    """The built rows whose id the user's ledger does not have yet."""
-    known = ledger.select("username", "txn_id").distinct()
-    return (
-        build_manual_transactions(entries, batch_id)
-        .join(known, ["username", "txn_id"], "left_anti")
-        .select(*LEDGER_COLUMNS)
-    )
+    """The built rows whose id the user's ledger does not have yet.
+
+    The ledger is reduced to the entries' ids before it is shuffled.
+    """
+    key = ["username", "txn_id"]
+    built = checkpointed(build_manual_transactions(entries, batch_id))
+    known = with_keys_of(ledger.select(*key), built, key, exactly=False).distinct()
+    return built.join(known, key, "left_anti").select(*LEDGER_COLUMNS)

@@ -22,7 +22,7 @@ from ledgerflow.operators.categories import (
     check_renames,
     current_rules,
 )
-from ledgerflow.operators.keyed import lookup
+from ledgerflow.operators.keyed import lookup, with_keys_of, with_values_of
 from ledgerflow.schemas import LEDGER_COLUMNS
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import distinct_arrivals
@@ -64,13 +64,16 @@ def followed_by(log: DataFrame, accounts: DataFrame) -> DataFrame:
 def replay_accounts(ledger: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What becomes of each account that meets a step, and the steps that were met.
 
+    An account's first step names it, so only accounts that the log names are grouped.
+
     The first table has ``username``, ``account_name``, ``final_name``, ``set_by`` (the
     turn that gives its Uncategorized rows a category), ``final_category`` and
     ``pending`` (whether it has such rows); the second ``username`` and ``turn``.
     """
     pending = F.max(F.coalesce(F.col("category") == UNCATEGORIZED, F.lit(False)))
-    accounts = ledger.where(F.col("account_name").isNotNull()).groupBy(*ACCOUNT_KEY).agg(pending.alias("pending"))
-    accounts = checkpointed(accounts.join(log.select("username").distinct(), "username", "left_semi"))
+    named = checkpointed(log.select("username", F.col("name").alias("account_name")).distinct())
+    accounts = with_keys_of(ledger.select(*ACCOUNT_KEY, "category"), named, ACCOUNT_KEY, exactly=False)
+    accounts = checkpointed(accounts.groupBy(*ACCOUNT_KEY).agg(pending.alias("pending")))
     places = checkpointed(followed_by(log, accounts))
     starts = places.where("turn IS NULL AND next IS NOT NULL")
     starts = starts.select("username", F.col("name").alias("account_name"), F.col("next").alias("turn"))
@@ -163,7 +166,7 @@ def replay_edit_log(ledger: DataFrame, rules: DataFrame, edits: DataFrame, renam
     log = edit_log(edits, renames)
     accounts, met = replay_accounts(ledger, log)
     ends = lookup(accounts.select(*ACCOUNT_KEY, "final_name", "final_category"), "account_name")
-    rows = distinct_arrivals(ledger).join(ends, ACCOUNT_KEY, "left")
+    rows = with_values_of(distinct_arrivals(ledger), ends, ACCOUNT_KEY)
     category = F.when(F.col("category") == UNCATEGORIZED, F.coalesce("final_category", "category")).otherwise(F.col("category"))
     rows = rows.withColumns({"category": category, "account_name": F.coalesce("final_name", "account_name")})
     return rows.select(*LEDGER_COLUMNS), replay_rules(rules, accounts, met, log)

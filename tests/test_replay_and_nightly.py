@@ -10,11 +10,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from builders import category_edits, ledger_rows, renames, rules
+from builders import category_edits, ledger_rows, manual_entries, renames, rules
 from conftest import plan_text
 from ledgerflow.operators import keyed, replay
 from ledgerflow.operators.budgets import monthly_category_spend
 from ledgerflow.operators.double_entries import find_double_entries
+from ledgerflow.operators.manual import ingest_manual_entries
 from ledgerflow.operators.replay import replay_edit_log
 from ledgerflow.plans import budgets, manual, nightly, statements
 from ledgerflow.session import checkpointed
@@ -66,6 +67,19 @@ def test_replay_equals_one_step_after_the_other(spark, seed):
     assert {r.account_name: r.category for r in got_rules.collect()} == expected_rules
 
 
+def test_replay_of_more_accounts_than_a_task_is_sent(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 0)
+    test_replay_equals_one_step_after_the_other(spark, 3)
+
+
+def test_replay_shuffles_the_ledger_only_to_find_copies(spark):
+    ledger = ledger_rows(spark, [{"category": "Uncategorized"}, {"account_name": None}])
+    edits = category_edits(spark, [("u1", 1, "SHOP", "Bills", None)])
+    got = replay_edit_log(ledger, rules(spark, []), edits, renames(spark, []))[0]
+    assert sorted(r.category for r in got.collect()) == ["Bills", "Bills"]
+    assert "SortMergeJoin" not in plan_text(got)
+
+
 def test_many_renames_into_one_name_take_few_joins(spark, monkeypatch):
     tables = []
 
@@ -170,3 +184,29 @@ def test_many_keys_reduce_a_table_before_it_is_shuffled(spark, monkeypatch):
     found = keyed.with_keys_of(table, wanted, ["id", "name"])
     assert sorted(r.id for r in found.collect()) == list(range(0, 100_000, 50))
     assert keyed.that_may_match(table, wanted, ["id", "name"]).count() < 2100
+
+
+@pytest.mark.parametrize("most_bytes", [0, keyed.BROADCAST_BYTES])
+def test_values_are_found_for_odd_and_repeated_keys(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", most_bytes)
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4), ("a", None)], "name string, n long")
+    table = checkpointed(spark.createDataFrame([("a", 1, "x"), ("", 4, None), (None, 3, "y"), ("c", 5, "z")], "name string, n long, value string"))
+    found = keyed.with_values_of(rows, table, ["name", "n"]).select("name", "n", "value").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [("a", 1, "x"), ("a", 1, "x"), ("b", 2, None), (None, 3, None), ("", 4, None), ("a", None, None)], key=repr
+    )
+
+
+def test_rows_that_find_no_value_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 0)
+    concerned, others = keyed.parted_by_keys(spark.range(10_000), spark.range(0, 10_000, 50), ["id"])
+    assert concerned.count() < 210 and concerned.count() + others.count() == 10_000
+    assert "Exchange hashpartitioning(id" not in plan_text(others)
+
+
+def test_the_ledger_is_reduced_to_the_ids_of_entries(spark):
+    entries = manual_entries(spark, [{"row_no": n} for n in (1, 2, 2)])
+    first = ingest_manual_entries(entries.where("row_no = 1"), ledger_rows(spark, []), 1)
+    got = ingest_manual_entries(entries, ledger_rows(spark, [{}]).union(first).union(first), 2)
+    assert [r.row_no for r in got.collect()] == [2]
+    assert "LeftSemi" in plan_text(got)
