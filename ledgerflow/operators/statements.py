Statement imports: look up only ids that can make a row known

Symptom: statement_import_summary shuffled almost five times what it read.
Evidence: over 1 million statement rows, the whole ledger was shuffled although a filter for it existed (Spark moved the join with the ids below the filter), every id was shuffled four times, and ids were made twice for the rows without one.
Fix: ids that the ledger or several files have are collected in one grouping, and only rows that may have such an id are joined to them. Rows with made ids are stored once, numbered by a digest of half the size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 1002 s, shuffle 5.09 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 411 -> 336 MB; at 6 GB of input CPU 4697 -> 4028 s, shuffle 30.69 -> 18.03 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1254 -> 1153 s, shuffle 5.09 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 411 -> 336 MB.

@@ -27,7 +27,7 @@ from ledgerflow.functions.descriptions import (
 )
 from ledgerflow.functions.ids import encode_values, surrogate_txn_id
 from ledgerflow.operators.categories import current_rules
-from ledgerflow.operators.keyed import lookup, with_keys_of
+from ledgerflow.operators.keyed import lookup, with_keys_of, with_values_of
 from ledgerflow.operators.ranking import number_rows
 from ledgerflow.schemas import ARRIVAL_KEY, LEDGER_COLUMNS, STATEMENT_KEY
 from ledgerflow.sources.tables import distinct_arrivals, distinct_statement_rows
@@ -98,7 +98,7 @@ def assign_surrogate_ids(complete: DataFrame) -> DataFrame:
     their key and a digest, without their text.
     """
     missing = complete.where(F.col("extracted_id").isNull())
-    content = F.sha2(encode_values(*CONTENT_KEY), 256).alias("__content")
+    content = F.unhex(F.sha2(encode_values(*CONTENT_KEY), 256)).alias("__content")
     keys = number_rows(
         missing.select(*STATEMENT_KEY, content), ["username", "source_file", "__content"], ["row_no"], name="occurrence"
     )
@@ -113,11 +113,12 @@ def with_txn_ids(complete: DataFrame) -> DataFrame:
 
     Only rows without an extracted id are numbered; the two kinds of row are
     unioned back. Callers pass ``complete`` checkpointed (see
-    :func:`complete_rows`) so that parsing runs once for both branches.
+    :func:`complete_rows`) so that parsing runs once for both branches. The numbered
+    rows are checkpointed too, since callers read the result more than once.
     """
     extracted = complete.where(F.col("extracted_id").isNotNull()).withColumn("txn_id", F.col("extracted_id"))
     generated = assign_surrogate_ids(complete).drop("occurrence")
-    return extracted.unionByName(generated.select(*extracted.columns))
+    return extracted.unionByName(checkpointed(generated.select(*extracted.columns)))
 
 
 def parsed_rows(lines: DataFrame) -> DataFrame:
@@ -152,21 +153,23 @@ def classify_new_ids(rows: DataFrame, ledger: DataFrame, streamed: DataFrame | N
     earlier parts of the same import added: those belong to the file they came
     from, whose further rows are added too.
 
-    The ledger is reduced to the new rows' ids before it is shuffled.
+    Only ids that the ledger or several files have can make a row known. They are looked
+    up for the rows; the other rows are not shuffled.
     """
     key = ["username", "txn_id"]
-    ids = checkpointed(rows.groupBy(*key).agg(F.min("source_file").alias("__owner")))
-    stored = with_keys_of(ledger.select(*key), ids, key).distinct().withColumn("__in_ledger", F.lit(True))
-    per_id = ids.join(stored, key, "left")
+    ids = checkpointed(rows.groupBy(*key).agg(F.min("source_file").alias("__owner"), F.max("source_file").alias("__last")))
+    shared = ids.where(F.col("__owner") != F.col("__last")).drop("__last")
+    stored = with_keys_of(ledger.select(*key), ids, key, exactly=False).withColumn("__in_ledger", F.lit(True))
+    met, owner = shared.unionByName(stored, allowMissingColumns=True), F.min("__owner")
     if streamed is not None:
-        before = with_keys_of(streamed.select(*key, "source_file"), ids, key)
-        before = before.groupBy(*key).agg(F.min("source_file").alias("__before"))
-        per_id = per_id.join(before, key, "left").withColumn("__owner", F.coalesce("__before", "__owner"))
-        per_id = per_id.drop("__before")
-    marked = rows.join(lookup(per_id, "txn_id"), key, "left")
+        before = with_keys_of(streamed.select(*key, F.col("source_file").alias("__before")), ids, key, exactly=False)
+        met, owner = met.unionByName(before, allowMissingColumns=True), F.coalesce(F.min("__before"), owner)
+    met = checkpointed(met.groupBy(*key).agg(owner.alias("__owner"), F.max("__in_ledger").alias("__in_ledger")))
+    marked = with_values_of(rows, lookup(met, "txn_id"), key)
+    own = F.col("source_file") == F.coalesce("__owner", "source_file")
     status = (
         F.when(F.col("__in_ledger"), F.lit(KNOWN))
-        .when(F.col("source_file") == F.col("__owner"), F.lit(ADDED))
+        .when(own & F.col("username").isNotNull() & F.col("txn_id").isNotNull(), F.lit(ADDED))
         .otherwise(F.lit(KNOWN))
     )
     return marked.withColumn("status", status).drop("__in_ledger", "__owner")

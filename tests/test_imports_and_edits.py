@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from builders import category_edits, ledger_rows, manual_entries, renames, rules, statement_rows
-from conftest import collect
+from conftest import collect, plan_text
 from ledgerflow.operators import categories as c
+from ledgerflow.operators import keyed
 from ledgerflow.operators import manual as m
 from ledgerflow.operators import statements as s
 from ledgerflow.plans.statements import run_statement_import
@@ -59,6 +62,35 @@ def test_duplicate_ids_scenario(spark):
     assert summary == {"a": (3, 0, 1, 2), "b": (2, 0, 1, 1), "c": (1, 0, 0, 1)}
 
 
+@pytest.mark.parametrize("most_bytes", [0, keyed.BROADCAST_BYTES])
+def test_known_and_added_rows_by_their_definition(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", most_bytes)
+    pick = random.Random(5)
+    rows = [(pick.choice(["u1", "u2", None]), pick.choice(["a", "b", "c", None]), n, pick.choice("12345678")) for n in range(90)]
+    has, came = {("u1", "1"), ("u2", "2"), (None, "3")}, {("u1", "4"): "c", ("u2", "5"): "0"}
+    ledger = ledger_rows(spark, [{"username": user, "txn_id": name} for user, name in has] * 2)
+    streamed = ledger_rows(spark, [{"username": u, "txn_id": i, "source_file": f} for (u, i), f in came.items()])
+    owners = {}
+    for user, file, _, name in rows:
+        if file:
+            owners[user, name] = min(file, owners.get((user, name), file))
+    lines = spark.createDataFrame(rows, "username string, source_file string, row_no long, txn_id string")
+    for earlier in (None, streamed):
+        own = owners | came if earlier else owners
+        found = s.classify_new_ids(lines, ledger, earlier)
+        assert "SortMergeJoin" not in plan_text(found) or not most_bytes
+        expected = {n for u, f, n, i in rows if u and f and (u, i) not in has and own[u, i] == f}
+        assert {r.row_no for r in found.where("status = 'added'").collect()} == expected
+        assert found.where("status = 'known'").count() == len(rows) - len(expected)
+
+
+def test_made_ids_are_numbered_once(spark):
+    lines = statement_rows(spark, [("u1", "a", n, "2024-03-05", "CASH", "1", None) for n in (21, 22)])
+    rows = s.with_txn_ids(s.complete_rows(lines))
+    assert len({r.txn_id for r in rows.collect()}) == 2
+    assert "Window" not in plan_text(rows)
+
+
 def test_surrogate_ids_are_stable_across_files_and_runs(spark):
     rows = [
         ("u1", "a", 21, "2024-03-05", "cash deposit", None, "100"),
