Statement stream: new rows are not shuffled to a small table of rules

Symptom: stream_statement_import shuffled over six times what it read.
Evidence: the largest shuffles after the reading of the files were 101 MB to match all new rows with their ids, which the change before this one reduces, and 64 MB to match the added rows with the payee rules, a small table.
Fix: the rules are stored once and sent to every task if they measure 32 MB at most; more are shuffled as before. The same holds for rows that earlier batches added from the files of a batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1273 -> 1296 s, shuffle 5.79 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.31 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 411 -> 235 MB; at 6 GB of input CPU 4830 -> 5130 s, shuffle 38.65 -> 24.23 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 7.68 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1327 -> 1215 s, shuffle 5.79 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.31 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 411 -> 235 MB.

@@ -51,6 +51,11 @@ def is_small(table: DataFrame) -> bool:
     return (table.agg(F.sum(text + F.lit(KEY_OVERHEAD))).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A stored table to be joined to larger ones: sent to every task if it is small, else shuffled."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def with_keys_of(table: DataFrame, wanted: DataFrame, columns: list[str], exactly: bool = True) -> DataFrame:
     """The rows of ``table`` whose ``columns`` have values that ``wanted`` has.
 

@@ -27,7 +27,7 @@ from ledgerflow.functions.descriptions import (
 )
 from ledgerflow.functions.ids import encode_values, surrogate_txn_id
 from ledgerflow.operators.categories import current_rules
-from ledgerflow.operators.keyed import lookup, with_keys_of, with_values_of
+from ledgerflow.operators.keyed import lookup, sent_if_small, with_keys_of, with_values_of
 from ledgerflow.operators.ranking import number_rows
 from ledgerflow.schemas import ARRIVAL_KEY, LEDGER_COLUMNS, STATEMENT_KEY
 from ledgerflow.sources.tables import distinct_arrivals, distinct_statement_rows
@@ -139,8 +139,8 @@ def complete_rows(lines: DataFrame) -> DataFrame:
 
 def assign_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Category of each row from the shared rule for its exact counterparty, else Uncategorized."""
-    categories = lookup(current_rules(rules), "account_name").withColumnRenamed("category", "__rule_category")
-    return rows.join(categories, "account_name", "left").withColumn(
+    categories = lookup(checkpointed(current_rules(rules)), "account_name").withColumnRenamed("category", "__rule_category")
+    return rows.join(sent_if_small(categories), "account_name", "left").withColumn(
         "category", F.coalesce(F.col("__rule_category"), F.lit(UNCATEGORIZED))
     ).drop("__rule_category")
 

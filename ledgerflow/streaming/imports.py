@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import manual as manual_ops
 from ledgerflow.operators import statements as statement_ops
-from ledgerflow.operators.keyed import with_keys_of
+from ledgerflow.operators.keyed import sent_if_small, with_keys_of
 from ledgerflow.schemas import LEDGER, LEDGER_COLUMNS, MANUAL_ENTRIES, STATEMENT_KEY, STATEMENT_LINES
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.workbooks import BINARY_FILES, decode_workbook_files, statement_lines_from_cells
@@ -92,7 +92,7 @@ def start_statement_import(
         lines = batch.unionByName(with_keys_of(earlier, files, FILE_KEY))
         streamed = changelog.read_epochs(spark, added_path, LEDGER, before=epoch_id).select(*LEDGER_COLUMNS)
         found = statement_ops.import_statements(lines, rules, base_ledger, batch_base + epoch_id, streamed)
-        stored = with_keys_of(streamed, files, FILE_KEY).select(*STATEMENT_KEY)
+        stored = sent_if_small(checkpointed(with_keys_of(streamed, files, FILE_KEY).select(*STATEMENT_KEY)))
         changelog.write_epoch(statement_ops.lines_without_id(batch), waiting, epoch_id)
         changelog.write_epoch(found.join(stored, STATEMENT_KEY, "left_anti").select(*LEDGER_COLUMNS), added_path, epoch_id)
 

@@ -84,6 +84,13 @@ def test_known_and_added_rows_by_their_definition(spark, monkeypatch, most_bytes
         assert found.where("status = 'known'").count() == len(rows) - len(expected)
 
 
+def test_few_rules_do_not_shuffle_the_rows(spark):
+    rows = ledger_rows(spark, [{}, {"account_name": None}, {"account_name": "New"}]).drop("category")
+    found = s.assign_category(rows, rules(spark, [("SHOP", "Food"), ("SHOP", "Bills"), ("Old", "Fees")]))
+    assert sorted(r.category for r in found.collect()) == ["Bills", "Uncategorized", "Uncategorized"]
+    assert "SortMergeJoin" not in plan_text(found)
+
+
 def test_made_ids_are_numbered_once(spark):
     lines = statement_rows(spark, [("u1", "a", n, "2024-03-05", "CASH", "1", None) for n in (21, 22)])
     rows = s.with_txn_ids(s.complete_rows(lines))
